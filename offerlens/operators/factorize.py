@@ -484,7 +484,7 @@ def _summarise(out: DataFrame, configs: dict[int, Config], n_offers: int, normal
     for r in scalars:
         result[r["config"]] = {
             "sse_start": float(r["sse_start"]) if r["sse_start"] is not None else float("nan"),
-            "sse_local": [float(v) for v in (r["sse_local"] or [])],
+            "sse_local": [float("nan") if v is None else float(v) for v in (r["sse_local"] or [])],
         }
     wanted = (("offer_ata", "ata"), ("offer_atb", "atb")) if normal_equations else (("offer_delta", "delta"),)
     for column, key in wanted:
