@@ -84,10 +84,19 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rec_requests")
 
 
+# Timestamps in JSON Lines keep microseconds, as the Parquet inputs do.
+JSONL_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_jsonl(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one input from JSON Lines, the format the tables are exported in.
 
     The transcript's ``value`` object is kept as JSON text so that it goes
     through the same payload unpacking as the Parquet input.
     """
-    return spark.read.schema(SCHEMAS[name]).json(path)
+    return spark.read.schema(SCHEMAS[name]).option("timestampFormat", JSONL_TIMESTAMP_FORMAT).json(path)
+
+
+def write_jsonl(df: DataFrame, path: str) -> None:
+    """Export a table as JSON Lines that :func:`read_jsonl` reads back unchanged."""
+    df.write.mode("errorifexists").option("timestampFormat", JSONL_TIMESTAMP_FORMAT).json(path)
