@@ -149,20 +149,50 @@ def _sse(users: np.ndarray, offers: np.ndarray, y: np.ndarray, p: np.ndarray, q:
         return float(np.sum((y - pred) ** 2))
 
 
-def _sgd_epoch(users, offers, y, p, q, rate) -> None:
-    two_rate = 2.0 * rate
-    prow = list(p)
-    qrow = list(q)
+def sgd_schedule(users: np.ndarray, offers: np.ndarray, y: np.ndarray, n_offers: int) -> list:
+    """Cells grouped into levels that the sequential pass can run together.
+
+    Cell ``n`` reads the user factor left by the user's previous cell and the
+    offer factor left by the offer's previous cell, and nothing else.  Giving
+    each cell a level one above the larger level of those two predecessors
+    puts cells of distinct users and distinct offers in every level, so one
+    level is one vectorised update and running the levels in order performs
+    exactly the sequential pass.  Cells are in user order, so a user's
+    previous cell is the preceding one.
+    """
     ulist = users.tolist()
     olist = offers.tolist()
-    ylist = y.tolist()
+    level = np.empty(len(ulist), dtype=np.int64)
+    last_offer = [0] * n_offers
+    prev_user, prev_level = -1, 0
+    for n in range(len(ulist)):
+        from_user = prev_level if ulist[n] == prev_user else 0
+        from_offer = last_offer[olist[n]]
+        lv = (from_user if from_user > from_offer else from_offer) + 1
+        level[n] = lv
+        last_offer[olist[n]] = lv
+        prev_user, prev_level = ulist[n], lv
+    if len(ulist) == 0:
+        return []
+    order = np.argsort(level, kind="stable")
+    bounds = np.searchsorted(level[order], np.arange(1, int(level.max()) + 2))
+    return [(users[order[a:b]], offers[order[a:b]], y[order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def _sgd_epoch(users, offers, y, p, q, rate, schedule=None) -> None:
+    """One sequential pass over the cells, run level by level."""
+    if schedule is None:
+        schedule = sgd_schedule(users, offers, y, q.shape[0])
+    two_rate = 2.0 * rate
     with np.errstate(all="ignore"):
-        for n in range(len(ylist)):
-            pu = prow[ulist[n]]
-            qo = qrow[olist[n]]
-            g = two_rate * (ylist[n] - pu.dot(qo))
+        for u, o, yl in schedule:
+            pu = p[u]
+            qo = q[o]
+            g = ((yl - (pu * qo).sum(axis=1)) * two_rate)[:, None]
             pu += g * qo
             qo += g * pu
+            p[u] = pu
+            q[o] = qo
 
 
 def _user_step(users, offers, y, p, q, reg, chunk_users=256) -> None:
@@ -235,11 +265,12 @@ def _round_function(offer_q: dict[int, np.ndarray], configs: dict[int, Config],
                 atb_out = None
                 if not diverged and not math.isfinite(sse_start):
                     diverged = True
+                schedule = sgd_schedule(users, offers, y, m) if cfg.solver == "sgd" and local_epochs > 0 else None
                 for _ in range(local_epochs):
                     if diverged:
                         break
                     if cfg.solver == "sgd":
-                        _sgd_epoch(users, offers, y, p, q, cfg.rate)
+                        _sgd_epoch(users, offers, y, p, q, cfg.rate, schedule)
                     else:
                         with np.errstate(all="ignore"):
                             _user_step(users, offers, y, p, q, cfg.reg)
@@ -368,7 +399,7 @@ def train(
     epochs: int,
     *,
     cells_per_block: int = 50_000,
-    save_every: int = 10,
+    save_every: int = 25,
     state_dir: str | None = None,
     stop_at: list[int] | None = None,
     on_epoch=None,
@@ -423,7 +454,7 @@ def train(
         fn = _round_function(offer_q, configs, local, multi)
         out = state.mapInPandas(fn, ROUND_SCHEMA).persist()
         als_multi = multi and any(cfg.solver == "als" for cfg in configs.values())
-        summary = _summarise(out, configs, len(offer_ids), normal_equations=als_multi)
+        summary = _summarise(out, configs, len(offer_ids), normal_equations=als_multi, n_blocks=n_blocks)
         for c, cfg in configs.items():
             s = summary.get(c)
             if s is None:
@@ -459,22 +490,32 @@ def train(
         if on_epoch is not None and epoch in stops:
             on_epoch(TrainResult(state, offer_ids, dict(offer_q), history, diverged_at, configs, n_blocks), epoch)
     if multi and epochs > 0:
-        final = _summarise(state.mapInPandas(_round_function(offer_q, configs, 0, multi), ROUND_SCHEMA), configs, len(offer_ids))
+        final = _summarise(state.mapInPandas(_round_function(offer_q, configs, 0, multi), ROUND_SCHEMA), configs, len(offer_ids), n_blocks=n_blocks)
         for c in configs:
             if diverged_at[c] is None and c in final:
                 history[c][epochs] = final[c]["sse_start"]
                 if not math.isfinite(final[c]["sse_start"]):
                     diverged_at[c] = epochs
     if epochs == 0 and history:
-        first = _summarise(state.mapInPandas(_round_function(offer_q, configs, 0, multi), ROUND_SCHEMA), configs, len(offer_ids))
+        first = _summarise(state.mapInPandas(_round_function(offer_q, configs, 0, multi), ROUND_SCHEMA), configs, len(offer_ids), n_blocks=n_blocks)
         for c in configs:
             if c in first:
                 history[c][0] = first[c]["sse_start"]
     return TrainResult(state, offer_ids, offer_q, history, diverged_at, configs, n_blocks)
 
 
-def _summarise(out: DataFrame, configs: dict[int, Config], n_offers: int, normal_equations: bool = False) -> dict[int, dict]:
+# Per-block offer arrays are collected as they are while their total stays
+# below this many values; beyond it Spark sums them by position first.
+DIRECT_SUMMARY_VALUES = 4_000_000
+
+
+def _summarise(out: DataFrame, configs: dict[int, Config], n_offers: int, normal_equations: bool = False, n_blocks: int | None = None) -> dict[int, dict]:
     """Sum each configuration's per-block figures; only catalogue-sized arrays reach the driver."""
+    wanted = (("offer_ata", "ata"), ("offer_atb", "atb")) if normal_equations else (("offer_delta", "delta"),)
+    widths = {"delta": lambda k: n_offers * k, "ata": lambda k: n_offers * k * k, "atb": lambda k: n_offers * k}
+    per_block = sum(widths[key](cfg.k) for _, key in wanted for cfg in configs.values())
+    if n_blocks is not None and n_blocks * per_block <= DIRECT_SUMMARY_VALUES:
+        return _summarise_direct(out, configs, wanted, widths)
     scalars = out.groupBy("config").agg(
         F.sum("sse_start").alias("sse_start"),
         F.count(F.lit(1)).alias("n_blocks"),
@@ -486,7 +527,6 @@ def _summarise(out: DataFrame, configs: dict[int, Config], n_offers: int, normal
             "sse_start": float(r["sse_start"]) if r["sse_start"] is not None else float("nan"),
             "sse_local": [float("nan") if v is None else float(v) for v in (r["sse_local"] or [])],
         }
-    wanted = (("offer_ata", "ata"), ("offer_atb", "atb")) if normal_equations else (("offer_delta", "delta"),)
     for column, key in wanted:
         sums = (
             out.where(F.col(column).isNotNull())
@@ -499,8 +539,7 @@ def _summarise(out: DataFrame, configs: dict[int, Config], n_offers: int, normal
         for r in sums:
             per.setdefault(r["config"], {})[r["pos"]] = r["v"]
         for c, cfg in configs.items():
-            size = {"delta": n_offers * cfg.k, "ata": n_offers * cfg.k * cfg.k, "atb": n_offers * cfg.k}[key]
-            arr = np.zeros(size)
+            arr = np.zeros(widths[key](cfg.k))
             for pos, v in per.get(c, {}).items():
                 arr[pos] = v
             if c in result:
@@ -509,3 +548,28 @@ def _summarise(out: DataFrame, configs: dict[int, Config], n_offers: int, normal
         for key in ("delta", "ata", "atb"):
             result[c].setdefault(key, None)
     return result
+
+
+def _summarise_direct(out: DataFrame, configs: dict[int, Config], wanted, widths) -> dict[int, dict]:
+    """The same sums from one collect of the per-block rows, for few blocks."""
+    rows = out.select("config", "sse_start", "sse_local", *[column for column, _ in wanted]).collect()
+    result: dict[int, dict] = {}
+    for r in rows:
+        c = r["config"]
+        cfg = configs[c]
+        entry = result.setdefault(
+            c,
+            {
+                "sse_start": 0.0,
+                "sse_local": [float("nan") if v is None else float(v) for v in (r["sse_local"] or [])],
+                **{key: np.zeros(widths[key](cfg.k)) for _, key in wanted},
+            },
+        )
+        entry["sse_start"] += float("nan") if r["sse_start"] is None else float(r["sse_start"])
+        for column, key in wanted:
+            if r[column] is not None:
+                entry[key] += np.asarray(r[column], dtype=np.float64)
+    for c in result:
+        for key in ("delta", "ata", "atb"):
+            result[c].setdefault(key, None)
+    return result

@@ -19,6 +19,37 @@ def test_one_sgd_step_uses_the_new_user_factor():
     assert q[0, 0] == pytest.approx(3.32)
 
 
+def _plain_sequential_pass(users, offers, y, p, q, rate):
+    for u, o, v in zip(users, offers, y):
+        g = 2.0 * rate * (v - p[u] @ q[o])
+        p[u] = p[u] + g * q[o]
+        q[o] = q[o] + g * p[u]
+
+
+@pytest.mark.parametrize("n_cells,n_users,n_offers", [(1, 1, 1), (7, 1, 7), (300, 40, 5), (2000, 900, 24)])
+def test_level_schedule_equals_the_plain_sequential_pass(n_cells, n_users, n_offers):
+    from offerlens.operators.factorize import _sgd_epoch, sgd_schedule
+
+    rng = np.random.default_rng(n_cells)
+    pairs = sorted({(int(rng.integers(n_users)), int(rng.integers(n_offers))) for _ in range(n_cells)})
+    users = np.array([u for u, _ in pairs])
+    offers = np.array([o for _, o in pairs])
+    y = rng.normal(size=len(pairs)) * 3
+    p0, q0 = rng.random((n_users, 4)), rng.random((n_offers, 4))
+    p1, q1, p2, q2 = p0.copy(), q0.copy(), p0.copy(), q0.copy()
+    schedule = sgd_schedule(users, offers, y, n_offers)
+    assert sum(len(level[0]) for level in schedule) == len(pairs)
+    for level_users, level_offers, _ in schedule:
+        assert len(set(level_users.tolist())) == len(level_users)
+        assert len(set(level_offers.tolist())) == len(level_offers)
+    for _ in range(3):
+        _plain_sequential_pass(users, offers, y, p1, q1, 0.002)
+        _sgd_epoch(users, offers, y, p2, q2, 0.002, schedule)
+    assert np.isfinite(p1).all() and np.isfinite(q1).all()
+    np.testing.assert_allclose(p2, p1, rtol=1e-12, atol=1e-12)
+    np.testing.assert_allclose(q2, q1, rtol=1e-12, atol=1e-12)
+
+
 def _rank_two_cells(spark, n_users=60, n_offers=6, density=0.5, seed=1):
     rnd = random.Random(seed)
     diff = {f"o{j}": float(rnd.randint(0, 20)) for j in range(n_offers)}
@@ -51,6 +82,50 @@ def test_multi_block_sgd_also_learns(spark):
     assert res.history[0][-1] < res.history[0][0]
 
 
+@pytest.mark.parametrize("solver", ["sgd", "als"])
+def test_both_summary_paths_train_the_same_model(spark, monkeypatch, solver):
+    from offerlens.operators import factorize
+    from offerlens.operators.factorize import Config, train
+
+    cells, _, _ = _rank_two_cells(spark)
+    cfg = {0: Config(k=4, rate=0.002, solver=solver, reg=0.01), 1: Config(k=3, rate=0.001, solver=solver, reg=0.05, seed=2)}
+    direct = train(cells, cfg, 4, n_blocks=3)
+    monkeypatch.setattr(factorize, "DIRECT_SUMMARY_VALUES", 0)
+    summed = train(cells, cfg, 4, n_blocks=3)
+    for c in cfg:
+        np.testing.assert_allclose(summed.offer_factors[c], direct.offer_factors[c], rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose(summed.history[c], direct.history[c], rtol=1e-9)
+
+
+class _Stop(Exception):
+    pass
+
+
+def test_training_resumes_from_the_last_save_after_a_stop(spark, scratch_dir):
+    import uuid
+
+    from offerlens.operators.factorize import Config, train
+
+    cells, _, _ = _rank_two_cells(spark)
+    cfg = {0: Config(k=4, rate=0.002)}
+    whole = train(cells, cfg, 30, save_every=10)
+    state_dir = f"{scratch_dir}/resume-{uuid.uuid4().hex}"
+
+    def crash(result, epoch):
+        raise _Stop(epoch)
+
+    with pytest.raises(_Stop):
+        train(cells, cfg, 30, save_every=10, state_dir=state_dir, stop_at=[20], on_epoch=crash)
+    resumed = train(cells, cfg, 30, save_every=10, state_dir=state_dir)
+    np.testing.assert_allclose(resumed.offer_factors[0], whole.offer_factors[0], rtol=1e-12)
+    np.testing.assert_allclose(resumed.history[0], whole.history[0], rtol=1e-12)
+    pw = {r["user_id"]: r["factors"] for r in whole.user_factors(0).collect()}
+    pr = {r["user_id"]: r["factors"] for r in resumed.user_factors(0).collect()}
+    assert pw.keys() == pr.keys()
+    for u in pw:
+        np.testing.assert_allclose(pr[u], pw[u], rtol=1e-12)
+
+
 def test_als_fits_rank_two_data(spark):
     from offerlens.operators.factorize import Config, train
 
