@@ -55,8 +55,12 @@ class Tables:
 
     @cached_property
     def spend(self) -> DataFrame:
-        """Spend statistics per profile id."""
-        return spend_ops.spend_stats(self.profiles, self.events)
+        """Spend statistics per profile id, materialised once per job.
+
+        Users, thresholds, yields and the cold-start spread all read it, so
+        it is written once rather than re-aggregated from the log each time.
+        """
+        return cut_lineage(spend_ops.spend_stats(self.profiles, self.events))
 
     def matrix_of(self, events: DataFrame) -> DataFrame:
         """Observed yields of a slice of the prepared events, with mean spend from the whole log."""
@@ -64,7 +68,8 @@ class Tables:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return self.matrix_of(self.events)
+        """Observed yields of the whole log, materialised once per job (model users, offers and scores all read it)."""
+        return cut_lineage(self.matrix_of(self.events))
 
     @cached_property
     def cells(self) -> DataFrame:
