@@ -53,9 +53,12 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             at = end
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of the first word of each text."""
-    solid = ~WHITE[data]
+def words(data: np.ndarray, bounds: np.ndarray, white: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of the first word of each text.
+
+    ``white`` marks the bytes that separate words.
+    """
+    solid = ~white[data]
     begin, last = solid.copy(), solid.copy()
     begin[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
