@@ -28,7 +28,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, size: int, keep_
     """Ids of each text and ``end_id``, cut into pieces of ``size``; only the first piece may be shorter."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.Encoder(vocabulary)
+        encoder = tokens.encoder(vocabulary)
         for part in texts.pieces(batches):
             ids, at = encoder.encode(*texts.buffer(part.column("text")))
             ids = np.insert(ids, at[1:], end_id).astype("<u4")

@@ -107,7 +107,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, path: str |
     schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()), ("lanes", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("frequencies", pa.binary()), ("states", pa.binary()), ("payload", pa.binary()), ("crc32", pa.int64())])
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, docs_held, sizes = tokens.Encoder(vocabulary), [], [], []
+        encoder, held, docs_held, sizes = tokens.encoder(vocabulary), [], [], []
         for part in texts.pieces(batches):
             ids, at = encoder.encode(*texts.buffer(part.column("text")))
             held.append(np.insert(ids, at[1:], end_id).astype(np.uint16 if ids.max(initial=end_id) < 1 << 16 else np.int32))
@@ -115,7 +115,6 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, path: str |
             sizes.append(np.diff(at) + 1)
         if not held:
             return
-        del encoder
         ids, sizes = np.concatenate(held), np.concatenate(sizes)
         held.clear()
         symbols, share = frequencies(ids)

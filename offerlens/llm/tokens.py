@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,10 +29,21 @@ def load_vocabulary(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def encoder(vocabulary: str) -> Encoder:
+    """The encoder of this worker process, which later tasks find with what it has learned."""
+    if vocabulary not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[vocabulary] = Encoder(vocabulary)
+    return _ENCODERS[vocabulary]
+
+
 class Encoder:
     """Encodes batches of texts; remembers at most ``remember`` distinct pieces."""
 
-    def __init__(self, vocabulary: str, remember: int = 1_000_000):
+    def __init__(self, vocabulary: str, remember: int = 2_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -49,23 +61,25 @@ class Encoder:
             self._forget()
         ids = [e.ids for e in self.model.encode_batch_fast(strings, add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.int32, int(size.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum()))
         begin = np.cumsum(size) - size + len(self.pool)
         self.pool = np.concatenate([self.pool, flat])
-        keys = np.concatenate([self.keys, keys])
         order = np.argsort(keys)
-        self.keys = keys[order]
-        self.begin, self.size = np.concatenate([self.begin, begin])[order], np.concatenate([self.size, size])[order]
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys = np.insert(self.keys, at, keys[order])
+        self.begin, self.size = np.insert(self.begin, at, begin[order]), np.insert(self.size, at, size[order])
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the position where each text's ids start."""
         _, ends, _ = texts.words(data, bounds)
-        cuts = np.union1d(ends, bounds)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[ends] = cut[bounds] = True
         wide = np.unique(np.searchsorted(bounds, np.flatnonzero(_WIDE_BYTES[data]), "right") - 1)
         raw = data.tobytes()
         for d in wide:
             if _WIDE_SPACE.search(raw[bounds[d] : bounds[d + 1]].decode()):
-                cuts = np.delete(cuts, slice(*np.searchsorted(cuts, [bounds[d] + 1, bounds[d + 1]])))
+                cut[bounds[d] + 1 : bounds[d + 1]] = False
+        cuts = np.flatnonzero(cut)
         starts, ends = cuts[:-1], cuts[1:]
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
