@@ -34,7 +34,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of each repeated row."""
     copies = group_near_copies(docs).where("not kept").select("doc_id").distinct()
-    single = docs.join(copies, "doc_id", "left_anti").withColumn("_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_key"])
+    single = docs.join(copies, "doc_id", "left_anti").withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"])
     return single.select(*docs.columns)
 
 

@@ -22,7 +22,7 @@ from offerlens.sources.storage import cut_lineage
 
 BREAK = np.zeros(256, bool)
 BREAK[10] = True
-_DOC = ["_doc", "_key"]
+_DOC = ["_doc_order", "_text_key"]
 
 
 def _ranked(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -49,11 +49,12 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
 
     Order is that of doc_id and line.  Adds n_lines (lines that are not blank)
     and n_removed to the columns of ``docs``, whose text loses the deleted
-    lines; all else stays as it was.  Null texts stay null, rows with a null
+    lines; all else stays as it was, but for columns named like the keys that the
+    work needs (``_doc_order``, ``_text_key``, ``_gone``), which are left out.  Null texts stay null, rows with a null
     doc_id come last, and repeated rows get equal results.
     """
-    names = [c for c in docs.columns if c not in ("_doc", "_key", "n_lines", "n_removed", "_gone")]
-    keyed = docs.select(*names, F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_doc"), F.xxhash64("text").alias("_key"))
+    names = [c for c in docs.columns if c not in ("_doc_order", "_text_key", "n_lines", "n_removed", "_gone")]
+    keyed = docs.select(*names, F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_doc_order"), F.xxhash64("text").alias("_text_key"))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts.pieces(batches):
@@ -67,7 +68,7 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
             lines = texts.hash_spans(data, starts, ends).view(np.int64)
             yield pa.RecordBatch.from_pydict({c: part.column(c) for c in _DOC} | {"lines": lists(first, lines), "first": lists(at, begin.astype(np.int32)), "length": lists(at, length.astype(np.int32))})
 
-    numbered = cut_lineage(keyed.select(*_DOC, "text").mapInArrow(number, "_doc long, _key long, lines array<long>, first array<int>, length array<int>").dropDuplicates(_DOC))
+    numbered = cut_lineage(keyed.select(*_DOC, "text").mapInArrow(number, "_doc_order long, _text_key long, lines array<long>, first array<int>, length array<int>").dropDuplicates(_DOC))
     level = cut_lineage(_ranked(numbered.select(*_DOC, F.posexplode("lines").alias("line", "hash")), ["hash"]).select(*_DOC, "line", "rank"))
     runs = numbered.select(*_DOC, F.inline(F.arrays_zip("first", "length")))
     found, deep = None, 1
@@ -76,8 +77,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
         # A run of up to twice ``deep`` lines is named by the runs of ``deep`` lines at its start and at its end.
         here = runs.where((F.col("length") >= deep) & (F.col("length") < 2 * deep)).withColumn("line", F.col("first"))
         here = here.join(level, [*_DOC, "line"]).withColumn("line", F.col("first") + F.col("length") - deep).join(right, [*_DOC, "line"])
-        earliest = here.groupBy("length", "rank", "right").agg(F.min(F.struct("_doc", "first")).alias("e"), F.count("*").alias("n")).where("n > 1")
-        later = here.join(earliest, ["length", "rank", "right"]).where((F.col("_doc") > F.col("e._doc")) | (F.col("_doc") == F.col("e._doc")) & (F.col("first") > F.col("e.first")))
+        earliest = here.groupBy("length", "rank", "right").agg(F.min(F.struct("_doc_order", "first")).alias("e"), F.count("*").alias("n")).where("n > 1")
+        later = here.join(earliest, ["length", "rank", "right"]).where((F.col("_doc_order") > F.col("e._doc_order")) | (F.col("_doc_order") == F.col("e._doc_order")) & (F.col("first") > F.col("e.first")))
         later = later.select(*_DOC, "first", "length")
         found = later if found is None else found.union(later)
         if 2 * deep <= min_words:
