@@ -4,34 +4,36 @@ The observed cells are split into blocks by a hash of the user id; a block
 holds whole users, and since a user has at most one cell per offer, block
 sizes are bounded by the cell budget per block however skewed the log is.
 Each block is one row of a state table (its users, its cells and its user
-factors), so one epoch is a narrow ``mapInPandas`` over the state: no shuffle
+factors), so training is a narrow ``mapInPandas`` over the state: no shuffle
 and no join.  Offer factors are bounded by the catalogue; they travel with
-the task closure and the blocks' changes to them are summed by a small Spark
-aggregation after each epoch.
+the task closure, and one small Spark aggregation brings the blocks' versions
+together.
 
 Two solvers share this layout:
 
 - ``sgd``: for each cell in (user, offer) order, with error
   ``e = y - p.q``, add ``2 * rate * e * q`` to ``p`` and then
-  ``2 * rate * e * p`` to ``q`` using the new ``p``.  With one block this is
-  the exact sequential pass.  With several blocks each block runs the pass on
-  its own copy of the offer factors and the copies' changes are summed, which
-  matches the sequential update to first order in the rate.
+  ``2 * rate * e * p`` to ``q`` using the new ``p``.  Each block runs a few
+  epochs on its own copy of the offer factors; then every offer's copies are
+  averaged, weighted by the block's cells of that offer.  An average moves no
+  further than its parts, so more blocks never overshoot.
 - ``als``: alternating least squares on squared error plus ``reg`` times the
   squared factor norms.  The user step is local to each block; the offer
-  step sums each block's normal equations and solves them on the driver,
-  one small system per offer.
-
-With a single block a round may run several epochs inside the task.  Every
-epoch's sum of squared errors is recorded; a non-finite value marks the run
-as diverged and stops its updates.  Starting factors are seeded hashes of
-the ids, so a seed gives the same model whatever the input partitioning.
+  step sums each block's normal equations and solves one small system per
+  offer.
+
+Every epoch's sum of squared errors is recorded (between averages, at the
+blocks' own copies); a non-finite value marks the run as diverged and stops its
+updates.  Starting factors are seeded hashes of the ids, and blocks follow from
+the number of cells alone, so a seed gives the same model whatever the input
+partitioning.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -239,7 +241,7 @@ def solve_offers(ata: np.ndarray, atb: np.ndarray, q_old: np.ndarray, reg: float
     return q
 
 
-def _round_function(offer_q: dict[int, np.ndarray], configs: dict[int, Config], local_epochs: int, multi_block: bool):
+def _round_function(offer_q: dict[int, np.ndarray], configs: dict[int, Config], local_epochs: int):
     """The per-block work of one round, run on the executors."""
 
     def run(batches):
@@ -265,6 +267,7 @@ def _round_function(offer_q: dict[int, np.ndarray], configs: dict[int, Config],
                 atb_out = None
                 if not diverged and not math.isfinite(sse_start):
                     diverged = True
+                cells_of = np.bincount(offers, minlength=m)
                 schedule = sgd_schedule(users, offers, y, m) if cfg.solver == "sgd" and local_epochs > 0 else None
                 for _ in range(local_epochs):
                     if diverged:
@@ -274,11 +277,7 @@ def _round_function(offer_q: dict[int, np.ndarray], configs: dict[int, Config],
                     else:
                         with np.errstate(all="ignore"):
                             _user_step(users, offers, y, p, q, cfg.reg)
-                            if multi_block:
-                                ata_out, atb_out = _offer_normal_equations(users, offers, y, p, m)
-                            else:
-                                ata, atb = _offer_normal_equations(users, offers, y, p, m)
-                                q[:] = solve_offers(ata, atb, q, cfg.reg)
+                            ata_out, atb_out = _offer_normal_equations(users, offers, y, p, m)
                     s = _sse(users, offers, y, p, q)
                     sse_local.append(s)
                     if not (math.isfinite(s) and np.isfinite(p).all() and np.isfinite(q).all()):
@@ -296,7 +295,7 @@ def _round_function(offer_q: dict[int, np.ndarray], configs: dict[int, Config],
                         "n_cells": int(len(y)),
                         "sse_start": sse_start,
                         "sse_local": sse_local,
-                        "offer_delta": (q - q0).ravel().tolist(),
+                        "offer_delta": ((q - q0) * cells_of[:, None]).ravel().tolist(),
                         "offer_ata": None if ata_out is None else ata_out.ravel().tolist(),
                         "offer_atb": None if atb_out is None else atb_out.ravel().tolist(),
                     }
@@ -352,11 +351,6 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _hadoop_fs(spark, path)
     if not fs.exists(p):
@@ -365,10 +359,9 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def _save(spark, state_dir, epoch, state, offer_q, history, diverged_at, configs):
-    base = f"{state_dir}/epoch={epoch:06d}"
-    if _exists(spark, f"{base}/progress/_SUCCESS"):
-        return state
-    state.select(*STATE_COLUMNS).write.mode("errorifexists").parquet(f"{base}/state")
+    """Write the state of an epoch; the folder of an attempt that was cut short is never read."""
+    base = f"{state_dir}/epoch={epoch:06d}/{uuid.uuid4().hex}"
+    state.select(*STATE_COLUMNS).write.parquet(f"{base}/state")
     rows = []
     for c in sorted(configs):
         rows.append(
@@ -381,16 +374,18 @@ def _save(spark, state_dir, epoch, state, offer_q, history, diverged_at, configs
         )
     spark.createDataFrame(rows, "config int, offer_factors array<double>, history array<double>, diverged_at int").coalesce(
         1
-    ).write.mode("errorifexists").parquet(f"{base}/progress")
+    ).write.parquet(f"{base}/progress")
     return spark.read.schema(STATE_SCHEMA).parquet(f"{base}/state")
 
 
-def _latest_saved(spark, state_dir) -> int | None:
-    epochs = []
-    for name in _list_dirs(spark, state_dir):
-        if name.startswith("epoch=") and _exists(spark, f"{state_dir}/{name}/progress/_SUCCESS"):
-            epochs.append(int(name.split("=", 1)[1]))
-    return max(epochs) if epochs else None
+def _latest_saved(spark, state_dir) -> tuple[int, str] | None:
+    """The last epoch with a complete save, and its folder."""
+    for name in sorted(_list_dirs(spark, state_dir), reverse=True):
+        if name.startswith("epoch="):
+            for attempt in sorted(_list_dirs(spark, f"{state_dir}/{name}")):
+                if storage.complete(spark, f"{state_dir}/{name}/{attempt}/progress"):
+                    return int(name.split("=", 1)[1]), f"{state_dir}/{name}/{attempt}"
+    return None
 
 
 def train(
@@ -398,29 +393,29 @@ def train(
     configs: dict[int, Config],
     epochs: int,
     *,
-    cells_per_block: int = 50_000,
-    save_every: int = 25,
+    cells_per_block: int = 5_000,
+    average_every: int = 5,
     state_dir: str | None = None,
     stop_at: list[int] | None = None,
     on_epoch=None,
-    checkpoint_every: int = 10,
     n_blocks: int | None = None,
 ) -> TrainResult:
     """Train every configuration side by side on the observed ``cells``.
 
     ``cells`` has ``user_id``, ``offer_id`` and a non-null ``yield``.  With a
-    ``state_dir`` the state is saved every ``save_every`` epochs and a later
-    call with the same folder resumes from the last saved epoch.
+    ``state_dir`` the state is saved whenever the blocks are brought together
+    and a later call with the same folder resumes from the last save.
     ``stop_at`` lists epochs at which ``on_epoch(result, epoch)`` is called
     with the factors of that epoch.
     """
     spark = cells.sparkSession
-    offer_rows = collect_offers(cells.select("offer_id").distinct(), ["offer_id"])
+    offer_rows = collect_offers(cells.groupBy("offer_id").agg(F.count(F.lit(1)).alias("n")), ["offer_id", "n"])
     offer_ids = [r["offer_id"] for r in offer_rows]
-    n_cells = cells.count()
+    offer_cells = np.array([r["n"] for r in offer_rows], dtype=np.float64)[:, None]
     if n_blocks is None:
-        n_blocks = max(1, math.ceil(n_cells / cells_per_block))
-    multi = n_blocks > 1
+        n_blocks = max(1, math.ceil(offer_cells.sum() / cells_per_block))
+    tasks = n_blocks * len(configs)
+    als = any(cfg.solver == "als" for cfg in configs.values())
     offer_q = {c: hashed_matrix(cfg.seed, "offer", offer_ids, cfg.k) for c, cfg in configs.items()}
     history: dict[int, list[float | None]] = {c: [None] * (epochs + 1) for c in configs}
     diverged_at: dict[int, int | None] = {c: None for c in configs}
@@ -429,7 +424,7 @@ def train(
     if state_dir is not None:
         last = _latest_saved(spark, state_dir)
         if last is not None:
-            base = f"{state_dir}/epoch={last:06d}"
+            epoch, base = last
             state = spark.read.schema(STATE_SCHEMA).parquet(f"{base}/state")
             for row in spark.read.parquet(f"{base}/progress").collect():
                 c = row["config"]
@@ -437,139 +432,61 @@ def train(
                 saved = list(row["history"])
                 history[c][: len(saved)] = saved
                 diverged_at[c] = row["diverged_at"]
-            epoch = last
     if state is None:
         state = storage.cut_lineage(prepare_blocks(cells, offer_ids, configs, n_blocks))
     stops = sorted(set(stop_at or []))
-    cached = None
-    rounds = 0
     while epoch < epochs:
-        limit = epochs - epoch
-        if not multi:
-            limit = min(limit, save_every)
-            nxt = [s for s in stops if s > epoch]
-            if nxt:
-                limit = min(limit, nxt[0] - epoch)
-        local = limit if not multi else 1
-        fn = _round_function(offer_q, configs, local, multi)
-        out = state.mapInPandas(fn, ROUND_SCHEMA).persist()
-        als_multi = multi and any(cfg.solver == "als" for cfg in configs.values())
-        summary = _summarise(out, configs, len(offer_ids), normal_equations=als_multi, n_blocks=n_blocks)
+        local = 1 if als else min([average_every, epochs - epoch, *(e - epoch for e in stops if e > epoch)])
+        # One block a partition: reading a small table would put them all into one task.
+        out = state.repartition(tasks).mapInPandas(_round_function(offer_q, configs, local), ROUND_SCHEMA).persist()
+        summary = _summarise(out, configs, len(offer_ids), als)
         for c, cfg in configs.items():
-            s = summary.get(c)
-            if s is None:
+            if diverged_at[c] is not None or c not in summary:
                 continue
-            if diverged_at[c] is None:
-                history[c][epoch] = s["sse_start"]
-                if not math.isfinite(s["sse_start"]):
-                    diverged_at[c] = epoch
-            if diverged_at[c] is None:
-                if cfg.solver == "als" and multi:
-                    ata = s["ata"].reshape(len(offer_ids), cfg.k, cfg.k)
-                    atb = s["atb"].reshape(len(offer_ids), cfg.k)
-                    offer_q[c] = solve_offers(ata, atb, offer_q[c], cfg.reg)
-                else:
-                    offer_q[c] = offer_q[c] + s["delta"].reshape(len(offer_ids), cfg.k)
-                if not multi:
-                    for j, v in enumerate(s["sse_local"]):
-                        history[c][epoch + j + 1] = v
-                        if not math.isfinite(v) and diverged_at[c] is None:
-                            diverged_at[c] = epoch + j + 1
-                if not np.isfinite(offer_q[c]).all() and diverged_at[c] is None:
-                    diverged_at[c] = epoch + local
-        state = out.select(*STATE_COLUMNS)
-        if cached is not None:
-            cached.unpersist()
-        cached = out
+            s = summary[c]
+            history[c][epoch] = s["sse_start"][0]
+            history[c][epoch + 1 : epoch + 1 + len(s["sse_local"])] = s["sse_local"].tolist()
+            bad = [e for e in range(epoch, epoch + local + 1) if history[c][e] is not None and not math.isfinite(history[c][e])]
+            if cfg.solver == "als":
+                ata = s["offer_ata"].reshape(len(offer_ids), cfg.k, cfg.k)
+                offer_q[c] = solve_offers(ata, s["offer_atb"].reshape(len(offer_ids), cfg.k), offer_q[c], cfg.reg)
+            else:
+                offer_q[c] = offer_q[c] + s["offer_delta"].reshape(len(offer_ids), cfg.k) / offer_cells
+            if bad or not np.isfinite(offer_q[c]).all():
+                diverged_at[c] = min(bad, default=epoch + local)
         epoch += local
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            state = storage.cut_lineage(state)
-        if state_dir is not None and (epoch % save_every == 0 or epoch == epochs or epoch in stops):
-            state = _save(spark, state_dir, epoch, state, offer_q, history, diverged_at, configs)
+        if state_dir is not None:
+            state = _save(spark, state_dir, epoch, out, offer_q, history, diverged_at, configs)
+        else:
+            state = storage.cut_lineage(out.select(*STATE_COLUMNS))
+        out.unpersist()
         if on_epoch is not None and epoch in stops:
             on_epoch(TrainResult(state, offer_ids, dict(offer_q), history, diverged_at, configs, n_blocks), epoch)
-    if multi and epochs > 0:
-        final = _summarise(state.mapInPandas(_round_function(offer_q, configs, 0, multi), ROUND_SCHEMA), configs, len(offer_ids), n_blocks=n_blocks)
-        for c in configs:
-            if diverged_at[c] is None and c in final:
-                history[c][epochs] = final[c]["sse_start"]
-                if not math.isfinite(final[c]["sse_start"]):
-                    diverged_at[c] = epochs
-    if epochs == 0 and history:
-        first = _summarise(state.mapInPandas(_round_function(offer_q, configs, 0, multi), ROUND_SCHEMA), configs, len(offer_ids), n_blocks=n_blocks)
-        for c in configs:
-            if c in first:
-                history[c][0] = first[c]["sse_start"]
+    last = _summarise(state.repartition(tasks).mapInPandas(_round_function(offer_q, configs, 0), ROUND_SCHEMA), configs, len(offer_ids), False)
+    for c in configs:
+        if diverged_at[c] is None and c in last:
+            history[c][epochs] = float(last[c]["sse_start"][0])
+            if not math.isfinite(history[c][epochs]):
+                diverged_at[c] = epochs
     return TrainResult(state, offer_ids, offer_q, history, diverged_at, configs, n_blocks)
 
 
-# Per-block offer arrays are collected as they are while their total stays
-# below this many values; beyond it Spark sums them by position first.
-DIRECT_SUMMARY_VALUES = 4_000_000
-
-
-def _summarise(out: DataFrame, configs: dict[int, Config], n_offers: int, normal_equations: bool = False, n_blocks: int | None = None) -> dict[int, dict]:
-    """Sum each configuration's per-block figures; only catalogue-sized arrays reach the driver."""
-    wanted = (("offer_ata", "ata"), ("offer_atb", "atb")) if normal_equations else (("offer_delta", "delta"),)
-    widths = {"delta": lambda k: n_offers * k, "ata": lambda k: n_offers * k * k, "atb": lambda k: n_offers * k}
-    per_block = sum(widths[key](cfg.k) for _, key in wanted for cfg in configs.values())
-    if n_blocks is not None and n_blocks * per_block <= DIRECT_SUMMARY_VALUES:
-        return _summarise_direct(out, configs, wanted, widths)
-    scalars = out.groupBy("config").agg(
-        F.sum("sse_start").alias("sse_start"),
-        F.count(F.lit(1)).alias("n_blocks"),
-        F.first("sse_local").alias("sse_local"),
-    ).collect()
-    result = {}
-    for r in scalars:
-        result[r["config"]] = {
-            "sse_start": float(r["sse_start"]) if r["sse_start"] is not None else float("nan"),
-            "sse_local": [float("nan") if v is None else float(v) for v in (r["sse_local"] or [])],
-        }
-    for column, key in wanted:
-        sums = (
-            out.where(F.col(column).isNotNull())
-            .select("config", F.posexplode(column).alias("pos", "v"))
-            .groupBy("config", "pos")
-            .agg(F.sum("v").alias("v"))
-            .collect()
-        )
-        per = {}
-        for r in sums:
-            per.setdefault(r["config"], {})[r["pos"]] = r["v"]
-        for c, cfg in configs.items():
-            arr = np.zeros(widths[key](cfg.k))
-            for pos, v in per.get(c, {}).items():
-                arr[pos] = v
-            if c in result:
-                result[c][key] = arr
-    for c in result:
-        for key in ("delta", "ata", "atb"):
-            result[c].setdefault(key, None)
-    return result
-
-
-def _summarise_direct(out: DataFrame, configs: dict[int, Config], wanted, widths) -> dict[int, dict]:
-    """The same sums from one collect of the per-block rows, for few blocks."""
-    rows = out.select("config", "sse_start", "sse_local", *[column for column, _ in wanted]).collect()
-    result: dict[int, dict] = {}
-    for r in rows:
-        c = r["config"]
-        cfg = configs[c]
-        entry = result.setdefault(
-            c,
-            {
-                "sse_start": 0.0,
-                "sse_local": [float("nan") if v is None else float(v) for v in (r["sse_local"] or [])],
-                **{key: np.zeros(widths[key](cfg.k)) for _, key in wanted},
-            },
-        )
-        entry["sse_start"] += float("nan") if r["sse_start"] is None else float(r["sse_start"])
-        for column, key in wanted:
-            if r[column] is not None:
-                entry[key] += np.asarray(r[column], dtype=np.float64)
-    for c in result:
-        for key in ("delta", "ata", "atb"):
-            result[c].setdefault(key, None)
+def _summarise(out: DataFrame, configs: dict[int, Config], n_offers: int, normal_equations: bool) -> dict[int, dict[str, np.ndarray]]:
+    """Sum each configuration's per-block arrays by position; only catalogue-sized sums reach the driver."""
+    widths = {"sse_start": lambda k: 1, "sse_local": lambda k: None, "offer_delta": lambda k: n_offers * k}
+    if normal_equations:
+        widths |= {"offer_ata": lambda k: n_offers * k * k, "offer_atb": lambda k: n_offers * k}
+    arrays = [F.struct(F.lit(name).alias("name"), (F.array(name) if name == "sse_start" else F.col(name)).alias("v")) for name in widths]
+    sums = (
+        out.select("config", F.inline(F.array(*arrays)))
+        .select("config", "name", F.posexplode("v").alias("pos", "v"))
+        .groupBy("config", "name", "pos")
+        .agg(F.sum(F.coalesce("v", F.lit(float("nan")))).alias("v"))
+        .toPandas()
+    )
+    result: dict[int, dict[str, np.ndarray]] = {}
+    for (c, name), part in sums.groupby(["config", "name"]):
+        total = np.zeros(widths[name](configs[c].k) or int(part["pos"].max()) + 1)
+        total[part["pos"].to_numpy()] = part["v"].to_numpy()
+        result.setdefault(int(c), {n: np.zeros(w(configs[c].k) or 0) for n, w in widths.items()})[name] = total
     return result

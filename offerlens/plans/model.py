@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.normal import profit_probability
+from offerlens.functions.time import utc_day
 from offerlens.operators import recommend as rec
 from offerlens.operators import scoring
 from offerlens.operators import yields as yield_ops
 from offerlens.operators.factorize import Config, train
 from offerlens.operators.ranking import exact_median
 from offerlens.plans.context import Tables
-from offerlens.sources.storage import new_run_dir, write_table
+from offerlens.sources.storage import complete, new_run_dir, write_once, write_table
 
 CONFIDENCE_LEVELS = [0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99]
 
@@ -243,7 +244,7 @@ def request_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily request volume split by routing outcome."""
     t = Tables(spark, data_dir)
     routed = rec.route_requests(t.requests, t.users.select("user_id"))
-    return routed.groupBy(F.to_date(F.col("requested_at")).alias("day")).agg(
+    return routed.groupBy(utc_day(F.col("requested_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.sum((F.col("strategy") == "personal").cast("long")).alias("n_personal"),
         F.sum((F.col("strategy") == "cold_start").cast("long")).alias("n_cold_start"),
@@ -252,30 +253,42 @@ def request_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Tables that make up a saved model; the last is written when the others are complete.
+MODEL_TABLES = ("user_factors", "offer_factors", "model_users", "spread")
+
 # Trained model -----------------------------------------------------------------
 
 
 class FittedModel:
-    """A trained factorization with the tables it was built from."""
+    """A trained factorization, read from the folder that holds all it needs to answer requests."""
 
-    def __init__(self, tables: Tables, user_factors: DataFrame, offer_factors: DataFrame, run_dir: str):
-        self.tables = tables
-        self.user_factors = user_factors
-        self.offer_factors = offer_factors
+    def __init__(self, spark: SparkSession, run_dir: str):
         self.run_dir = run_dir
+        self.user_factors, self.offer_factors, self.users, spread = (
+            spark.read.parquet(f"{run_dir}/{name}") for name in MODEL_TABLES
+        )
+        self.median_sigma = float(spread.first()["median_sigma"])
 
     def user_scores(self) -> DataFrame:
         """Per model user: ``user_id``, ``sigma`` and ranked predicted ``scores``."""
         ranked = scoring.factor_scores(self.user_factors, self.offer_factors)
-        return ranked.join(self.tables.users.select("user_id", "sigma"), "user_id")
+        return ranked.join(self.users, "user_id")
 
     def predictions(self) -> DataFrame:
         ranked = scoring.factor_scores(self.user_factors, self.offer_factors)
         return scoring.explode_ranked(ranked.select("user_id", "scores"), keep=["user_id"])
 
     def popular(self) -> DataFrame:
-        """Median prediction per model offer over model users."""
-        return exact_median(self.predictions(), ["offer_id"], "score", "score").select("offer_id", "score")
+        """Median prediction per model offer over model users, computed once per model."""
+        medians = exact_median(self.predictions(), ["offer_id"], "score", "score").select("offer_id", "score")
+        return write_once(medians, f"{self.run_dir}/popular")
+
+    def recommend(self, requests: DataFrame) -> DataFrame:
+        """Kept offers for every valid request."""
+        routed = rec.route_requests(requests, self.users.select("user_id"))
+        return rec.recommend(routed, self.user_scores(), self.popular(), self.median_sigma).select(
+            "request_id", "user_id", "strategy", "rank", "offer_id", F.col("score").alias("predicted_yield"), "probability"
+        )
 
 
 def fit(
@@ -301,37 +314,31 @@ def fit(
     spark = t.spark
     run_dir = run_dir or new_run_dir(spark, "fit_offer_model")
     if write_clean_tables:
-        for name, df in (
-            ("clean_profile", spend.clean_profile(t.profiles, t.events)),
-            ("clean_portfolio", encode.clean_portfolio(t.portfolio)),
-            ("clean_transcript", events.clean_transcript(t.events)),
-        ):
-            path = f"{run_dir}/{name}"
-            if not _done(spark, path):
-                df.write.mode("errorifexists").parquet(path)
-    matrix_path = f"{run_dir}/yield_matrix"
-    if not _done(spark, matrix_path):
-        t.matrix.write.mode("errorifexists").parquet(matrix_path)
-    matrix = spark.read.parquet(matrix_path)
-    cells = yield_ops.observed_cells(matrix)
+        write_once(spend.clean_profile(t.profiles, t.events), f"{run_dir}/clean_profile")
+        write_once(encode.clean_portfolio(t.portfolio), f"{run_dir}/clean_portfolio")
+        write_once(events.clean_transcript(t.events), f"{run_dir}/clean_transcript")
+    cells = yield_ops.observed_cells(write_once(t.matrix, f"{run_dir}/yield_matrix"))
     cfg = Config(k=k, rate=rate, solver=solver, reg=reg, seed=seed)
     result = train(cells, {0: cfg}, epochs, state_dir=f"{run_dir}/training")
-    loss_path = f"{run_dir}/training_loss"
-    if not _done(spark, loss_path):
-        result.loss_table(spark, 0).coalesce(1).write.mode("errorifexists").parquet(loss_path)
-    for name, df in (("user_factors", result.user_factors(0)), ("offer_factors", result.offer_factor_table(spark, 0))):
-        path = f"{run_dir}/{name}"
-        if not _done(spark, path):
-            df.write.mode("errorifexists").parquet(path)
-    return FittedModel(
-        t, spark.read.parquet(f"{run_dir}/user_factors"), spark.read.parquet(f"{run_dir}/offer_factors"), run_dir
-    )
-
-
-def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    write_once(result.loss_table(spark, 0).coalesce(1), f"{run_dir}/training_loss")
+    if result.diverged_at[0] is not None:
+        raise ValueError(
+            f"training diverged at epoch {result.diverged_at[0]}; nothing was published. "
+            f"Try a smaller rate than {rate} (losses: {run_dir}/training_loss)"
+        )
+    write_once(result.user_factors(0), f"{run_dir}/user_factors")
+    write_once(result.offer_factor_table(spark, 0), f"{run_dir}/offer_factors")
+    write_once(t.users.select("user_id", "sigma"), f"{run_dir}/model_users")
+    write_once(spark.createDataFrame([(t.median_sigma,)], "median_sigma double").coalesce(1), f"{run_dir}/spread")
+    return load_model(spark, run_dir)
+
+
+def load_model(spark: SparkSession, run_dir: str) -> FittedModel:
+    """The model that :func:`fit` saved in ``run_dir``; nothing is trained and no input table is read."""
+    missing = [name for name in MODEL_TABLES if not complete(spark, f"{run_dir}/{name}")]
+    if missing:
+        raise ValueError(f"{run_dir} holds no finished model: {', '.join(missing)} missing")
+    return FittedModel(spark, run_dir)
 
 
 def fit_offer_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,24 +376,38 @@ def factorize_regularized(spark: SparkSession, data_dir: str, rank: int = 35, re
     return spark.read.parquet(f"{run_dir}/user_factors").unionByName(spark.read.parquet(f"{run_dir}/offer_factors"))
 
 
-def recommend_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations for every request from the trained model; invalid requests are quarantined."""
+def _model(t: Tables, model_dir: str | None, **settings) -> FittedModel:
+    return load_model(t.spark, model_dir) if model_dir else fit(t, **settings)
+
+
+def recommend_offers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Recommendations for every request; invalid requests are quarantined.
+
+    Every job below trains a model, or takes the one saved in ``model_dir``.
+    """
     t = Tables(spark, data_dir)
-    model = fit(t)
-    routed = rec.route_requests(t.requests, t.users.select("user_id"))
-    routed.where(F.col("strategy") == "invalid").write.parquet(f"{model.run_dir}/request_quarantine")
-    out = rec.recommend(routed, model.user_scores(), model.popular(), t.median_sigma).select(
-        "request_id", "user_id", "strategy", "rank", "offer_id", F.col("score").alias("predicted_yield"), "probability"
-    )
-    return write_table(out, f"{model.run_dir}/recommendations")
+    model = _model(t, model_dir)
+    run_dir = new_run_dir(spark, "recommend_offers")
+    routed = rec.route_requests(t.requests, model.users.select("user_id"))
+    routed.where(F.col("strategy") == "invalid").write.parquet(f"{run_dir}/request_quarantine")
+    return write_table(model.recommend(t.requests), f"{run_dir}/recommendations")
 
 
-def recommend_all_customers(spark: SparkSession, data_dir: str, confidence: float = 0.7) -> DataFrame:
+def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a model, then answer the requests from the saved files alone."""
+    t = Tables(spark, data_dir)
+    saved = fit(t, write_clean_tables=False).run_dir
+    return load_model(spark, saved).recommend(t.requests)
+
+
+def recommend_all_customers(
+    spark: SparkSession, data_dir: str, confidence: float = 0.7, model_dir: str | None = None
+) -> DataFrame:
     """Every model user's profitable offers at a confidence, from the trained model."""
     from offerlens.functions.normal import normal_quantile
 
     t = Tables(spark, data_dir)
-    model = fit(t)
+    model = _model(t, model_dir)
     scores = model.user_scores()
     kept = scores.withColumn("scores", scoring.keep_profitable(F.col("scores"), F.col("sigma"), F.lit(normal_quantile(confidence))))
     out = scoring.explode_ranked(kept.select("user_id", "sigma", "scores"), keep=["user_id", "sigma"]).select(
@@ -396,20 +417,22 @@ def recommend_all_customers(spark: SparkSession, data_dir: str, confidence: floa
         F.col("score").alias("predicted_yield"),
         profit_probability(F.col("score"), F.col("sigma")).alias("probability"),
     )
-    return write_table(out, f"{model.run_dir}/all_customer_recommendations")
+    return write_table(out, f"{new_run_dir(spark, 'recommend_all_customers')}/recommendations")
 
 
-def cold_start_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_offers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The trained model's cold-start ranking with the shared deviation."""
     t = Tables(spark, data_dir)
-    model = fit(t, write_clean_tables=False)
+    model = _model(t, model_dir, write_clean_tables=False)
     medians = model.popular().withColumnRenamed("score", "median_yield")
     return rec.popular_ranking(medians).select(
-        "rank", "offer_id", "median_yield", F.lit(t.median_sigma).alias("median_sigma")
+        "rank", "offer_id", "median_yield", F.lit(model.median_sigma).alias("median_sigma")
     )
 
 
-def recommend_for_user(spark: SparkSession, data_dir: str, user_id: str | None = None, confidence: float = 0.9) -> DataFrame:
+def recommend_for_user(
+    spark: SparkSession, data_dir: str, user_id: str | None = None, confidence: float = 0.9, model_dir: str | None = None
+) -> DataFrame:
     """Profitable offers for one customer from the trained model.
 
     Without a ``user_id`` the customer of the earliest request is used.
@@ -418,6 +441,6 @@ def recommend_for_user(spark: SparkSession, data_dir: str, user_id: str | None =
     if user_id is None:
         first = t.requests.where(F.col("user_id").isNotNull() & (F.col("user_id") != "")).orderBy("request_id").limit(1).collect()
         user_id = first[0]["user_id"] if first else ""
-    model = fit(t, write_clean_tables=False)
-    out = rec.recommend_one(user_id, confidence, model.user_scores(), model.popular(), t.median_sigma)
+    model = _model(t, model_dir, write_clean_tables=False)
+    out = rec.recommend_one(user_id, confidence, model.user_scores(), model.popular(), model.median_sigma)
     return out.select("rank", "offer_id", F.col("score").alias("predicted_yield"), "probability", "strategy")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.functions.time import utc_day
 from offerlens.functions.bands import age_band, income_band
 from offerlens.operators import events as ev
 from offerlens.operators import yields as yield_ops
@@ -17,11 +18,11 @@ from offerlens.operators.ranking import exact_median
 from offerlens.plans.context import Tables
 
 # Start of the campaign: event times are whole hours counted from here.
-CAMPAIGN_START = "2026-01-05 00:00:00"
+CAMPAIGN_START = "2026-01-05T00:00:00Z"
 
 
 def _hour_start(time_col: str = "time"):
-    return F.timestamp_add("HOUR", F.col(time_col), F.to_timestamp(F.lit(CAMPAIGN_START)))
+    return F.timestamp_add("HOUR", F.col(time_col), F.lit(CAMPAIGN_START).cast("timestamp"))
 
 
 def offer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +209,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     start = _hour_start()
     hour_end = F.timestamp_add("HOUR", F.lit(1), start)
     delay = (F.unix_micros(F.col("ingested_at")) - F.unix_micros(hour_end)) / F.lit(3.6e9)
-    e = t.events.select(F.to_date(start).alias("day"), delay.alias("delay"))
+    e = t.events.select(utc_day(start).alias("day"), delay.alias("delay"))
     return e.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.sum((F.col("delay") > 2).cast("long")).alias("n_late_2h"),

@@ -54,3 +54,25 @@ def cut_lineage(df: DataFrame, job: str = "lineage") -> DataFrame:
     next steps with the table's real size.
     """
     return write_table(df, new_run_dir(df.sparkSession, job))
+
+
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end at ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """The table at ``path``, written first unless an earlier run did so.
+
+    Rows go to a folder of their own that gets its final name when it is
+    complete, so a run that was stopped leaves nothing that a rerun stumbles on.
+    """
+    spark = df.sparkSession
+    if not complete(spark, path):
+        draft = f"{path}.draft-{uuid.uuid4().hex}"
+        write_table(df, draft, partition_by)
+        source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(x) for x in (draft, path))
+        if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+            raise OSError(f"cannot rename {draft} to {path}")
+    return spark.read.parquet(path)

@@ -31,9 +31,7 @@ from offerlens.sources import tables
 from offerlens.sources.storage import new_run_dir
 
 # Start of the campaign: event times are whole hours counted from here.
-CAMPAIGN_START = "2026-01-05 00:00:00"
-# Copies of an event are redelivered within this delay of the original.
-REDELIVERY_WINDOW = "1 hour"
+CAMPAIGN_START = "2026-01-05T00:00:00Z"
 # Events ingested more than this long after their hour ended count as late.
 LATENESS_LIMIT_HOURS = 72
 
@@ -71,16 +69,12 @@ def _run(writer) -> None:
 def _deduped_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed events of the log stream with redeliveries dropped across batches.
 
-    Copies share ``seq`` and ``ingested_at``; keeping the event time in the
-    key lets the watermark evict the dedup state.
+    Every ``seq`` seen is remembered, because files may come in any order and
+    an event that comes late must not be lost.
     """
     raw = _stream(spark, data_dir, "offer_transcript", "ingested_at")
     parsed = ev.parse_payload(raw.select("seq", "person", "event", "value", "time", "ingested_at"))
-    return (
-        parsed.withWatermark("ingested_at", REDELIVERY_WINDOW)
-        .dropDuplicates(["seq", "ingested_at"])
-        .select(*ev.PREPARED_COLUMNS)
-    )
+    return parsed.dropDuplicates(["seq"]).select(*ev.PREPARED_COLUMNS)
 
 
 def latest_versions(table: DataFrame, keys: list[str]) -> DataFrame:
@@ -169,52 +163,26 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str, checkpoint_di
     """Events per hour of occurrence and name, with late arrivals counted apart.
 
     An event is late when it arrives more than the lateness limit after its
-    hour ends.  On-time events feed an event-time aggregation whose watermark
-    is the same limit, so an hour's state is dropped once the limit has
-    passed; since the log arrives in ingestion order an on-time event never
-    trails that watermark.  Late events go to a stateless side table.
+    hour ends.  Counts per hour and name stay small, so they are kept for good
+    and files may come in any order.
     """
     base = checkpoint_dir or new_run_dir(spark, "stream_hourly_event_counts")
     raw = _stream(spark, data_dir, "offer_transcript", "ingested_at")
-    start = F.timestamp_add("HOUR", F.col("time"), F.to_timestamp(F.lit(CAMPAIGN_START)))
+    start = F.timestamp_add("HOUR", F.col("time"), F.lit(CAMPAIGN_START).cast("timestamp"))
     limit_end = F.timestamp_add("HOUR", F.lit(LATENESS_LIMIT_HOURS + 1), F.col("window_start"))
-    flagged = raw.select("seq", start.alias("window_start"), "event", "ingested_at").withColumn(
-        "late", F.col("ingested_at") > limit_end
-    )
-    # Copies share seq and both timestamps, so each branch removes them with
-    # its own event-time column as the watermark that evicts dedup state.
-    on_time = (
-        flagged.where(~F.col("late"))
-        .withWatermark("window_start", f"{LATENESS_LIMIT_HOURS + 1} hours")
-        .dropDuplicates(["seq", "window_start"])
+    late = F.coalesce(F.col("ingested_at") > limit_end, F.lit(False))
+    counts = (
+        raw.select("seq", start.alias("window_start"), "event", "ingested_at")
+        .dropDuplicates(["seq"])
         .groupBy("window_start", "event")
-        .agg(F.count(F.lit(1)).alias("n_events"))
-    )
-    late = (
-        flagged.where(F.col("late"))
-        .withWatermark("ingested_at", REDELIVERY_WINDOW)
-        .dropDuplicates(["seq", "ingested_at"])
-        .select("window_start", "event")
+        .agg(F.sum((~late).cast("long")).alias("n_events"), F.sum(late.cast("long")).alias("n_late"))
     )
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{base}/on_time")
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{base}/table")
 
-    # Update mode upserts each hour as its count changes; the watermark then
-    # drops the hour's state once the lateness limit has passed, so the
-    # table is complete even for the last hours of a finished log.
-    _run(on_time.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint_on_time").foreachBatch(upsert))
-    _run(
-        late.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{base}/checkpoint_late").option("path", f"{base}/late")
-    )
-    counted = latest_versions(spark.read.parquet(f"{base}/on_time"), ["window_start", "event"])
-    late = spark.read.parquet(f"{base}/late").groupBy("window_start", "event").agg(F.count(F.lit(1)).alias("n_late"))
-    return counted.join(late, ["window_start", "event"], "full").select(
-        "window_start",
-        "event",
-        F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"),
-        F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"),
-    )
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint").foreachBatch(upsert))
+    return latest_versions(spark.read.parquet(f"{base}/table"), ["window_start", "event"])
 
 
 def stream_offer_activity(spark: SparkSession, data_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
@@ -226,7 +194,7 @@ def stream_offer_activity(spark: SparkSession, data_dir: str, checkpoint_dir: st
     base = checkpoint_dir or new_run_dir(spark, "stream_offer_activity")
     ckpt, table, log_table = f"{base}/checkpoint", f"{base}/table", f"{base}/events"
     names = [ev.RECEIVED, ev.VIEWED, ev.COMPLETED]
-    day = F.to_date(F.timestamp_add("HOUR", F.col("time"), F.to_timestamp(F.lit(CAMPAIGN_START))))
+    day = F.date_add(F.lit(CAMPAIGN_START[:10]).cast("date"), F.floor(F.col("time") / 24).cast("int"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("event").isin(*names) & (F.col("key") == "offer_id")).select(
@@ -274,8 +242,8 @@ def stream_recommend_requests(spark: SparkSession, data_dir: str, checkpoint_dir
     model = fit(t, run_dir=f"{base}/model", write_clean_tables=False)
     user_scores = model.user_scores()
     popular = model.popular()
-    median_sigma = t.median_sigma
-    users = t.users.select("user_id")
+    median_sigma = model.median_sigma
+    users = model.users.select("user_id")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         routed = rec.route_requests(batch, users)

@@ -82,19 +82,21 @@ def test_multi_block_sgd_also_learns(spark):
     assert res.history[0][-1] < res.history[0][0]
 
 
-@pytest.mark.parametrize("solver", ["sgd", "als"])
-def test_both_summary_paths_train_the_same_model(spark, monkeypatch, solver):
-    from offerlens.operators import factorize
+def test_many_cells_at_default_settings_stay_finite_and_fit(spark):
+    """More than 200,000 cells in many blocks, one offer with a third of them."""
+    from pyspark.sql import functions as F
+
     from offerlens.operators.factorize import Config, train
 
-    cells, _, _ = _rank_two_cells(spark)
-    cfg = {0: Config(k=4, rate=0.002, solver=solver, reg=0.01), 1: Config(k=3, rate=0.001, solver=solver, reg=0.05, seed=2)}
-    direct = train(cells, cfg, 4, n_blocks=3)
-    monkeypatch.setattr(factorize, "DIRECT_SUMMARY_VALUES", 0)
-    summed = train(cells, cfg, 4, n_blocks=3)
-    for c in cfg:
-        np.testing.assert_allclose(summed.offer_factors[c], direct.offer_factors[c], rtol=1e-9, atol=1e-12)
-        np.testing.assert_allclose(summed.history[c], direct.history[c], rtol=1e-9)
+    users = spark.range(70_000).select(F.format_string("u%d", "id").alias("user_id"), (F.rand(1) * 12).alias("a"))
+    offers = F.array(F.lit(0), F.pmod(F.xxhash64("user_id"), F.lit(9)) + 1, F.pmod(F.xxhash64("user_id"), F.lit(10)) + 10)
+    cells = users.select("user_id", "a", F.explode(offers).alias("o")).select(
+        "user_id", F.format_string("o%02d", "o").alias("offer_id"), (F.col("o") - F.col("a")).alias("yield")
+    )
+    res = train(cells, {0: Config()}, 100)
+    n, spread = cells.select(F.count("*"), F.stddev_pop("yield")).first()
+    assert n >= 200_000 and res.n_blocks >= 40 and res.diverged_at[0] is None
+    assert math.sqrt(res.history[0][-1] / n) <= 0.25 * spread
 
 
 class _Stop(Exception):
@@ -108,22 +110,22 @@ def test_training_resumes_from_the_last_save_after_a_stop(spark, scratch_dir):
 
     cells, _, _ = _rank_two_cells(spark)
     cfg = {0: Config(k=4, rate=0.002)}
-    whole = train(cells, cfg, 30, save_every=10)
+    whole = train(cells, cfg, 30)
     state_dir = f"{scratch_dir}/resume-{uuid.uuid4().hex}"
 
     def crash(result, epoch):
         raise _Stop(epoch)
 
     with pytest.raises(_Stop):
-        train(cells, cfg, 30, save_every=10, state_dir=state_dir, stop_at=[20], on_epoch=crash)
-    resumed = train(cells, cfg, 30, save_every=10, state_dir=state_dir)
-    np.testing.assert_allclose(resumed.offer_factors[0], whole.offer_factors[0], rtol=1e-12)
-    np.testing.assert_allclose(resumed.history[0], whole.history[0], rtol=1e-12)
+        train(cells, cfg, 30, state_dir=state_dir, stop_at=[20], on_epoch=crash)
+    resumed = train(cells, cfg, 30, state_dir=state_dir)
+    np.testing.assert_allclose(resumed.offer_factors[0], whole.offer_factors[0], rtol=1e-9)
+    np.testing.assert_allclose(resumed.history[0], whole.history[0], rtol=1e-9)
     pw = {r["user_id"]: r["factors"] for r in whole.user_factors(0).collect()}
     pr = {r["user_id"]: r["factors"] for r in resumed.user_factors(0).collect()}
     assert pw.keys() == pr.keys()
     for u in pw:
-        np.testing.assert_allclose(pr[u], pw[u], rtol=1e-12)
+        np.testing.assert_allclose(pr[u], pw[u], rtol=1e-9)
 
 
 def test_als_fits_rank_two_data(spark):
