@@ -30,39 +30,6 @@ OFFER_KEY = "offer_id"
 OFFER_KEY_ALIASES = {"offer id": "offer_id"}
 
 
-def unpack_payload(value: Column) -> dict[str, Column]:
-    """Columns describing the first entry of a JSON object held as text.
-
-    Returns a dict with ``key`` (respelled, null when the payload is null,
-    unparseable or empty), ``value`` (the first value as text: strings
-    unquoted, numbers exactly as written), ``is_number`` and ``is_string``
-    (the JSON type of the first value).
-    """
-    parsed = F.from_json(value, "map<string,string>")
-    raw_key = F.try_element_at(F.map_keys(parsed), F.lit(1))
-    key = raw_key
-    for alias, canonical in OFFER_KEY_ALIASES.items():
-        key = F.when(raw_key == alias, F.lit(canonical)).otherwise(key)
-    number_text = F.regexp_extract(value, FIRST_NUMBER_PATTERN, 1)
-    has_key = raw_key.isNotNull()
-    is_number = has_key & (number_text != "")
-    is_string = has_key & value.rlike(FIRST_STRING_PATTERN)
-    first_value = F.when(is_number, number_text).otherwise(
-        F.when(has_key, F.try_element_at(F.map_values(parsed), F.lit(1)))
-    )
-    return {
-        "key": key,
-        "value": first_value,
-        "is_number": F.coalesce(is_number, F.lit(False)),
-        "is_string": F.coalesce(is_string, F.lit(False)),
-    }
-
-
-def number_value(first_value: Column, is_number: Column) -> Column:
-    """The first value as a double when it is a JSON number, else null."""
-    return F.when(is_number, first_value.try_cast("double"))
-
-
 def truncate_toward_zero(amount: Column) -> Column:
     """Whole units of an amount, truncated toward zero (12.75 -> 12, -0.5 -> 0)."""
     return amount.try_cast("bigint")

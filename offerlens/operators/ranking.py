@@ -78,9 +78,3 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col:
     if not group_cols:
         out = out.drop("_g")
     return out
-
-
-def rank_within(df: DataFrame, partition_cols: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """``row_number`` within bounded groups (such as the offers of one user)."""
-    w = Window.partitionBy(*partition_cols).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w))

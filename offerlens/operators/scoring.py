@@ -151,9 +151,3 @@ def training_loss(cells: DataFrame, user_factors: DataFrame, offer_factors: Data
         "n_cells",
         F.when(F.col("n_cells") > 0, F.sqrt(F.col("sse") / F.col("n_cells"))).alias("rmse"),
     )
-
-
-def probability_table(users: DataFrame) -> DataFrame:
-    """Rows per user and offer with ``probability`` from ``scores`` and ``sigma``."""
-    exploded = explode_ranked(users.select("user_id", "sigma", "scores"), keep=["user_id", "sigma"])
-    return exploded.withColumn("probability", profit_probability(F.col("score"), F.col("sigma")))

@@ -420,6 +420,45 @@ def recommend_all_customers(
     return write_table(out, f"{new_run_dir(spark, 'recommend_all_customers')}/recommendations")
 
 
+def recommend_by_segment(
+    spark: SparkSession, data_dir: str, confidence: float = 0.7, model_dir: str | None = None
+) -> DataFrame:
+    """How many customers of each gender, age band and income band would get each model offer."""
+    from offerlens.functions.bands import age_band, income_band
+    from offerlens.functions.normal import normal_quantile
+
+    t = Tables(spark, data_dir)
+    model = _model(t, model_dir, write_clean_tables=False)
+    z = F.lit(normal_quantile(confidence))
+    # A bounded row per model offer: its cold-start score, or null if it is not profitable at this confidence.
+    offers = [(r["offer_id"], r["score"]) for r in scoring.collect_offers(model.popular(), ["offer_id", "score"])]
+    sigma = F.lit(model.median_sigma)
+    offer = F.array(
+        *[
+            F.struct(F.lit(o).alias("offer_id"), F.when((sigma > 0) & (F.lit(s) > sigma * z), F.lit(s)).alias("cold"))
+            for o, s in offers
+        ]
+    )
+    kept = model.user_scores().select("user_id", scoring.keep_profitable(F.col("scores"), F.col("sigma"), z).alias("kept"))
+    people = t.profiles.select(
+        F.col("id").alias("user_id"),
+        "gender",
+        age_band(F.col("age")).alias("age_band"),
+        income_band(F.col("income")).alias("income_band"),
+    ).join(kept, "user_id", "left")
+    pairs = people.select("gender", "age_band", "income_band", "kept", F.explode(offer).alias("o"))
+    own = F.get(F.filter("kept", lambda x: x["offer_id"] == F.col("o.offer_id")), F.lit(0))["score"]
+    modelled = F.col("kept").isNotNull()
+    pairs = pairs.withColumn("own", own).withColumn("cold", F.when(~modelled, F.col("o.cold")))
+    return pairs.groupBy("gender", "age_band", "income_band", F.col("o.offer_id").alias("offer_id")).agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.sum(modelled.cast("long")).alias("n_modelled"),
+        F.count("own").alias("n_personal"),
+        F.count("cold").alias("n_cold_start"),
+        F.avg(F.coalesce("own", "cold")).alias("mean_predicted_yield"),
+    )
+
+
 def cold_start_offers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The trained model's cold-start ranking with the shared deviation."""
     t = Tables(spark, data_dir)

@@ -65,3 +65,30 @@ def test_a_stopped_write_is_done_again(spark, scratch_dir):
         write_once(broken, path).collect()
     assert write_once(spark.range(4), path).count() == 4
     assert write_once(spark.range(9), path).count() == 4
+
+
+def test_segments_count_every_customer_once(spark, scratch_dir, folder):
+    from offerlens.plans import model
+    from offerlens.plans.context import Tables
+
+    tables = Tables(spark, folder)
+    run_dir = model.fit(tables, epochs=20, write_clean_tables=False).run_dir
+    rows = model.recommend_by_segment(spark, folder, model_dir=run_dir).collect()
+    everyone = model.recommend_all_customers(spark, folder, model_dir=run_dir).count()
+    offers = {r["offer_id"] for r in rows}
+    assert sum(r["n_personal"] for r in rows) == everyone
+    for o in offers:
+        own = [r for r in rows if r["offer_id"] == o]
+        assert sum(r["n_customers"] for r in own) == tables.profiles.count()
+        cold = [r["n_cold_start"] for r in own]
+        assert not any(cold) or cold == [r["n_customers"] - r["n_modelled"] for r in own]
+
+
+def test_activity_adds_up_to_the_whole_holdout(spark):
+    from offerlens.plans import evaluation
+
+    folder = os.path.join(data_root(), "sf0.01")
+    parts = evaluation.holdout_by_activity(spark, folder, epochs=10).collect()
+    whole = evaluation.holdout_evaluation(spark, folder, epochs=10).first()
+    for name in ("n_observed", "n_missing", "sse"):
+        assert sum(r[name] for r in parts) == pytest.approx(whole[name], rel=1e-6)

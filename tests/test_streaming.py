@@ -59,3 +59,28 @@ def test_stream_restart_adds_nothing(spark, small, scratch_dir):
     first = jobs.stream_ingest_transcript(spark, small, checkpoint_dir=folder).count()
     again = jobs.stream_ingest_transcript(spark, small, checkpoint_dir=folder).count()
     assert first == again
+
+
+def test_files_in_reverse_order_lose_no_event(spark, small, scratch_dir):
+    """Four files of the log, the last hours first: every stream still equals its batch job."""
+    import shutil
+    import time
+
+    from offerlens.plans import cleaning, ingest
+    from offerlens.streaming import jobs
+
+    folder = os.path.join(scratch_dir, "reverse")
+    os.makedirs(os.path.join(folder, "offer_transcript.parquet"))
+    for name in ("member_profiles", "offer_portfolio", "rec_requests"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), folder)
+    log = spark.read.parquet(os.path.join(small, "offer_transcript.parquet"))
+    last = log.agg(F.max("seq")).first()[0] + 1
+    for part in (3, 2, 1, 0):
+        out = os.path.join(scratch_dir, f"part{part}")
+        log.where(F.floor(F.col("seq") * 4 / last) == part).coalesce(1).write.parquet(out)
+        written = next(f for f in os.listdir(out) if f.endswith(".parquet"))
+        shutil.copy(os.path.join(out, written), os.path.join(folder, "offer_transcript.parquet"))
+        time.sleep(0.05)
+    _same(jobs.stream_ingest_transcript(spark, folder), ingest.ingest_transcript(spark, small))
+    _same(jobs.stream_spend_stats(spark, folder), cleaning.spend_stats(spark, small))
+    _same(jobs.stream_hourly_event_counts(spark, folder), jobs.stream_hourly_event_counts(spark, small))
