@@ -15,7 +15,6 @@ anchored pattern that only looks at the first entry.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # A JSON string token, the opening of the object and the first key.
 _STRING = r'"(?:[^"\\]|\\.)*"'

@@ -394,7 +394,7 @@ def train(
     epochs: int,
     *,
     cells_per_block: int = 5_000,
-    average_every: int = 5,
+    average_every: int = 10,
     state_dir: str | None = None,
     stop_at: list[int] | None = None,
     on_epoch=None,

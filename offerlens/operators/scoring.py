@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlens.functions.hashing import dot, hashed_factors
-from offerlens.functions.normal import profit_probability
 from offerlens.operators.yields import MAX_CATALOGUE
 
 
