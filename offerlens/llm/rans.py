@@ -1,7 +1,8 @@
 """Token-id files coded with a static range asymmetric numeral system.
 
-The corpus is cut into shards of neighbouring documents.  Each shard has one
-frequency table, made from all of its tokens and shared by its blocks.  A block
+The corpus is cut into shards of neighbouring documents, and a shard into
+stretches of bounded size.  Each stretch has one frequency table, made from all
+of its tokens and shared by its blocks.  A block
 holds whole documents and many interleaved coder states, which NumPy advances
 together.  Every block row carries its checkpoint (how many tokens of the shard
 come before it) and a checksum, so blocks decode in parallel and in any order.
@@ -97,37 +98,47 @@ def _checksum(row: dict) -> int:
     return zlib.crc32(row["payload"], zlib.crc32(row["states"], zlib.crc32(row["frequencies"], zlib.crc32(head))))
 
 
-def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, path: str | None = None) -> str:
+def _stretches(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
+    """Ids, document sizes and doc_ids of neighbouring documents, handed on as soon as they have ``most`` ids."""
+    encoder, held, sizes, doc_ids, size = tokens.encoder(vocabulary), [], [], [], 0
+    for part in texts.pieces(batches):
+        ids, at = encoder.encode(*texts.buffer(part.column("text")))
+        held.append(np.insert(ids, at[1:], end_id).astype(np.uint16 if ids.max(initial=end_id) < 1 << 16 else np.int32))
+        sizes.append(np.diff(at) + 1)
+        doc_ids += part.column("doc_id").to_pylist()
+        size += len(held[-1])
+        if size >= most:
+            yield np.concatenate(held), np.concatenate(sizes), doc_ids
+            held, sizes, doc_ids, size = [], [], [], 0
+    if held:
+        yield np.concatenate(held), np.concatenate(sizes), doc_ids
+
+
+def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, path: str | None = None, table_tokens: int = 1 << 25) -> str:
     """Write the ids of all texts, each followed by ``end_id``, in ascending doc_id order; returns the folder.
 
     Null texts count as empty, null doc_ids come first, and repeated rows are
-    all written.  Rows are dealt out by ranges of doc_id, so each shard is one
-    task's bounded share.
+    all written.  Rows are dealt out by ranges of doc_id, one shard a task.  A
+    task holds the ids of one stretch, about ``table_tokens``, however large its
+    shard is.
     """
     schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()), ("lanes", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("frequencies", pa.binary()), ("states", pa.binary()), ("payload", pa.binary()), ("crc32", pa.int64())])
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, docs_held, sizes = tokens.encoder(vocabulary), [], [], []
-        for part in texts.pieces(batches):
-            ids, at = encoder.encode(*texts.buffer(part.column("text")))
-            held.append(np.insert(ids, at[1:], end_id).astype(np.uint16 if ids.max(initial=end_id) < 1 << 16 else np.int32))
-            docs_held += part.column("doc_id").to_pylist()
-            sizes.append(np.diff(at) + 1)
-        if not held:
-            return
-        ids, sizes = np.concatenate(held), np.concatenate(sizes)
-        held.clear()
-        symbols, share = frequencies(ids)
-        table = zlib.compress(np.concatenate([np.diff(symbols, prepend=0), share]).astype("<u4").tobytes(), 6)
-        ends, first, block = np.cumsum(sizes), 0, 0
-        while first < len(sizes):
-            begin = int(ends[first] - sizes[first])
-            last = max(first + 1, int(np.searchsorted(ends, begin + BLOCK_TOKENS, "right")))
-            part = ids[begin : int(ends[last - 1])]
-            lanes, states, payload = encode(part, symbols, share)
-            row = {"shard": TaskContext.get().partitionId(), "block": block, "first_token": begin, "n_tokens": len(part), "lanes": lanes, "doc_ids": docs_held[first:last], "lengths": sizes[first:last].tolist(), "frequencies": table, "states": states, "payload": payload}
-            yield pa.RecordBatch.from_pylist([row | {"crc32": _checksum(row)}], schema)
-            first, block = last, block + 1
+        before = block = 0
+        for ids, sizes, doc_ids in _stretches(batches, vocabulary, end_id, table_tokens):
+            symbols, share = frequencies(ids)
+            table = zlib.compress(np.concatenate([np.diff(symbols, prepend=0), share]).astype("<u4").tobytes(), 6)
+            ends, first = np.cumsum(sizes), 0
+            while first < len(sizes):
+                begin = int(ends[first] - sizes[first])
+                last = max(first + 1, int(np.searchsorted(ends, begin + BLOCK_TOKENS, "right")))
+                part = ids[begin : int(ends[last - 1])]
+                lanes, states, payload = encode(part, symbols, share)
+                row = {"shard": TaskContext.get().partitionId(), "block": block, "first_token": before + begin, "n_tokens": len(part), "lanes": lanes, "doc_ids": doc_ids[first:last], "lengths": sizes[first:last].tolist(), "frequencies": table, "states": states, "payload": payload}
+                yield pa.RecordBatch.from_pylist([row | {"crc32": _checksum(row)}], schema)
+                first, block = last, block + 1
+            before += len(ids)
 
     path = path or new_run_dir(docs.sparkSession, "token_files")
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")

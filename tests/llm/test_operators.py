@@ -133,6 +133,22 @@ def test_damaged_token_files_are_refused(spark, docs):
         rans.read_token_files(spark, path + "-damaged").collect()
 
 
+def test_long_shards_get_several_frequency_tables(spark, docs):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    vocabulary, setting = tokens.load_vocabulary("word_bpe_49k.json"), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    one = rans.read_token_files(spark, rans.write_token_files(docs.coalesce(1), vocabulary, 2)).orderBy("start").collect()
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    try:
+        path = rans.write_token_files(docs.coalesce(1), vocabulary, 2, table_tokens=1)
+        several = rans.read_token_files(spark, path).orderBy("start").collect()
+    finally:
+        spark.conf.set(setting, usual)
+    assert spark.read.parquet(path).groupBy("shard").count().where("count > 1").count()
+    assert [(r["start"], r["ids"]) for r in several] == [(r["start"], r["ids"]) for r in one]
+
+
 @pytest.mark.parametrize("n", [1, 63, 5000, 300_000])
 def test_coder_round_trip(n):
     ids = (np.random.default_rng(n).zipf(1.2, n) % 49_000).astype(np.int32)
