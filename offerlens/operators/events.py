@@ -5,7 +5,7 @@ deliveries of an event: rows with equal ``seq`` are copies of one event and
 count once.  :func:`prepare_events` parses every payload exactly once and
 removes the copies, producing the narrow, typed event table that every other
 function here reads.  Parsing JSON is the most expensive step of the whole
-pipeline, so jobs materialise the prepared table once and reuse it.
+pipeline, so jobs that read the prepared table several times write it once.
 
 Prepared columns: ``seq``, ``person``, ``event``, ``time``, ``ingested_at``,
 ``key`` (first payload key, ``offer id`` respelled ``offer_id``),
@@ -46,19 +46,6 @@ PREPARED_COLUMNS = [
 ]
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan yields fewer splits than cores.
-
-    A log stored as a few large unsplittable files would otherwise be parsed
-    by a few tasks.  Inputs made of many files already have enough splits
-    and are left alone, so this never adds a shuffle at scale.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def parse_payload(log: DataFrame) -> DataFrame:
     """Add the payload columns; the JSON text is parsed once per row."""
     staged = log.withColumns(
@@ -89,15 +76,18 @@ def parse_payload(log: DataFrame) -> DataFrame:
     )
 
 
-def prepare_events(log: DataFrame) -> DataFrame:
+def prepare_events(log: DataFrame, *names: str) -> DataFrame:
     """Parsed, copy-free event table (see the module docstring for its columns).
 
-    Copies of an event agree in every column, so a hash ``distinct`` over the
-    parsed columns removes them; it combines map-side and shuffles on all
-    columns, which spreads even a customer holding a large share of the log.
+    With ``names``, only events of these names; that filter reaches the scan.
+    Copies of an event agree in every column, so a hash ``distinct`` removes
+    them; it combines map-side and shuffles on all columns, which spreads even a
+    customer holding a large share of the log.  Payloads are parsed after that
+    shuffle, so a log of a few large files is still parsed by all cores.
     """
-    narrow = spread_small_input(log.select("seq", "person", "event", "value", "time", "ingested_at"))
-    return parse_payload(narrow).select(*PREPARED_COLUMNS).distinct()
+    wanted = log.where(F.col("event").isin(*names)) if names else log
+    single = wanted.select("seq", "person", "event", "value", "time", "ingested_at").distinct()
+    return parse_payload(single).select(*PREPARED_COLUMNS)
 
 
 def dedupe_events(log: DataFrame) -> DataFrame:

@@ -1,80 +1,40 @@
-"""Global ranks and exact medians without funnelling a group through one task.
+"""Exact medians without funnelling a group through one task.
 
 A window ``row_number() over (partition by g order by v)`` or Spark's exact
-``median`` holds a whole group in one task, and an unpartitioned window holds
-the whole table.  Here the rows are range-partitioned on the ordering key, so
-a hot group spreads over many tasks, and each row's global position is its
-position inside its partition plus the row count of all earlier partitions.
-Only one count per partition reaches the driver.
+``median`` holds a whole group in one task.  Here equal values are first counted,
+so ties shrink to one row however many there are.  The counts are then
+range-partitioned by group and value, which spreads a hot group over many tasks,
+and totals per group and partition tell which partition holds the middle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.sources.storage import cut_lineage
 
 _PID = "_partition"
-_POS = "_position"
-
-
-def with_global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "global_rank") -> DataFrame:
-    """Add a 0-based rank over ``order_cols`` (ascending) across the whole table.
-
-    Ties get distinct consecutive ranks in an unspecified order, so callers
-    that need a unique order include a unique column last.
-    """
-    ordered = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order_cols]).sortWithinPartitions(
-        *[F.col(c).asc_nulls_first() for c in order_cols]
-    )
-    # Partition number and position are fixed by writing the sorted rows once,
-    # so the counting job and the ranking job see the same layout.
-    ordered = cut_lineage(
-        ordered.withColumn(_PID, F.spark_partition_id()).withColumn(
-            _POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-        )
-    )
-    counts = ordered.groupBy(_PID).count().collect()
-    offsets = []
-    running = 0
-    for row in sorted(counts, key=lambda r: r[_PID]):
-        offsets.append((row[_PID], running))
-        running += row["count"]
-    spark = df.sparkSession
-    if offsets:
-        offset_df = spark.createDataFrame(offsets, f"{_PID} int, _offset long")
-    else:
-        offset_df = spark.createDataFrame([], f"{_PID} int, _offset long")
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    ranked = ordered.join(F.broadcast(offset_df), _PID)
-    return ranked.withColumn(rank_col, F.col("_offset") + F.col(_POS)).drop(_PID, _POS, "_offset")
 
 
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
     """Exact median of ``value_col`` per group: the middle value, or the mean of the two middle values.
 
-    Null values are ignored.  Groups are ranked after a range partitioning on
-    (group, value), so a group larger than one task's memory is still exact.
-    The result has one row per group with ``out_col`` and ``n`` (value count).
+    Null values are ignored.  The result has one row per group with ``out_col``
+    and ``n`` (value count), and no row for an empty table.
     """
-    values = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
-    if not group_cols:
-        values = values.withColumn("_g", F.lit(0))
-        groups = ["_g"]
-    else:
-        groups = list(group_cols)
-    ranked = with_global_rank(values, groups + [value_col], "_r")
-    stats = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.min("_r").alias("_start"))
-    middle = (
-        ranked.join(stats, groups)
-        .withColumn("_local", F.col("_r") - F.col("_start"))
-        .where(
-            (F.col("_local") == F.floor((F.col("n") - 1) / 2))
-            | (F.col("_local") == F.floor(F.col("n") / 2))
-        )
-    )
-    out = middle.groupBy(*groups).agg(F.avg(value_col).alias(out_col), F.first("n").alias("n"))
-    if not group_cols:
-        out = out.drop("_g")
-    return out
+    groups = list(group_cols)
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    # Written once, so that every later step sees the same partition numbers.
+    counts = cut_lineage(counts.repartitionByRange(*groups, value_col).withColumn(_PID, F.spark_partition_id()))
+    parts = counts.groupBy(*groups, _PID).agg(F.sum("_n").alias("_part"))
+    parts = parts.withColumn("_before", F.sum("_part").over(Window.partitionBy(*groups).orderBy(_PID)) - F.col("_part"))
+    parts = parts.withColumn("n", F.sum("_part").over(Window.partitionBy(*groups)))
+    low, high = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
+    middle = parts.where((F.col("_before") <= high) & (F.col("_before") + F.col("_part") > low))
+    running = Window.partitionBy(*groups, _PID).orderBy(value_col)
+    near = counts.join(middle, [*groups, _PID]).withColumn("_end", F.col("_before") + F.sum("_n").over(running))
+    begin = F.col("_end") - F.col("_n")
+    times = sum(((begin <= place) & (place < F.col("_end"))).cast("int") for place in (low, high))
+    held = near.withColumn("_times", times).where("_times > 0")
+    return held.groupBy(*groups, "n").agg((F.sum(F.col(value_col) * F.col("_times")) / 2).alias(out_col)).select(*groups, out_col, "n")

@@ -48,6 +48,10 @@ class Tables:
         """The parsed, copy-free event table, materialised once per job."""
         return cut_lineage(event_ops.prepare_events(self.log))
 
+    def events_of(self, *names: str) -> DataFrame:
+        """Prepared events of the given names (none: all) for jobs that read them once; nothing is written."""
+        return event_ops.prepare_events(self.log, *names)
+
     @cached_property
     def catalogue(self) -> DataFrame:
         """``offer_id`` and ``difficulty``, checked small enough to broadcast."""

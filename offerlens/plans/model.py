@@ -109,12 +109,22 @@ def _standin_long(t: Tables) -> DataFrame:
     return scoring.explode_ranked(ranked.select("user_id", "sigma", "scores"), keep=["user_id", "sigma"])
 
 
+def _standin_medians(t: Tables) -> DataFrame:
+    """Median stand-in score per model offer.
+
+    A score is the offer's difficulty minus the user's mean spend, so one median
+    of the mean spends gives those of all offers.
+    """
+    row = exact_median(t.users, [], "average_transaction").first()
+    middle, n = (row["median"], row["n"]) if row else (None, 0)
+    return t.offers.select(
+        "offer_id", (F.col("difficulty") - F.lit(middle).cast("double")).alias("median_yield"), F.lit(n).cast("long").alias("n_users")
+    )
+
+
 def median_offer_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median stand-in score per model offer over all model users."""
-    long = _standin_long(Tables(spark, data_dir))
-    return exact_median(long, ["offer_id"], "score", "median_yield").select(
-        "offer_id", "median_yield", F.col("n").alias("n_users")
-    )
+    return _standin_medians(Tables(spark, data_dir))
 
 
 def rank_popular(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +213,7 @@ def route_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standin_popular(t: Tables) -> DataFrame:
-    medians = exact_median(_standin_long(t), ["offer_id"], "score", "score")
-    return medians.select("offer_id", "score")
+    return _standin_medians(t).select("offer_id", F.col("median_yield").alias("score"))
 
 
 def recommend_offers_exact(spark: SparkSession, data_dir: str) -> DataFrame:

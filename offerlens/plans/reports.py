@@ -155,16 +155,16 @@ def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events naming customers missing from the profiles or offers missing from the catalogue."""
     t = Tables(spark, data_dir)
-    people = t.events.where(F.col("person").isNotNull()).select("seq", F.col("person").alias("ref"))
+    # Counted before the join, so a customer with a large share of the log is one row there.
+    people = t.events.where(F.col("person").isNotNull()).groupBy(F.col("person").alias("ref")).agg(F.count(F.lit(1)).alias("n"))
     people = people.join(t.profiles.select(F.col("id").alias("ref")), "ref", "left_anti").withColumn(
         "kind", F.lit("person_not_in_profile")
     )
-    offers = t.events.where(F.col("key") == "offer_id").select("seq", F.col("first_value").alias("ref"))
+    offers = t.events.where(F.col("key") == "offer_id").groupBy(F.col("first_value").alias("ref")).agg(F.count(F.lit(1)).alias("n"))
     offers = offers.join(F.broadcast(t.catalogue.select(F.col("offer_id").alias("ref"))), "ref", "left_anti").withColumn(
         "kind", F.lit("offer_not_in_catalog")
     )
-    both = people.unionByName(offers)
-    per_ref = both.groupBy("kind", "ref").agg(F.count(F.lit(1)).alias("n"))
+    per_ref = people.unionByName(offers)
     best = F.min_by(F.col("ref"), F.struct(-F.col("n"), F.col("ref")))
     agg = per_ref.groupBy("kind").agg(
         F.count(F.lit(1)).alias("n_ids"),
@@ -209,7 +209,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     start = _hour_start()
     hour_end = F.timestamp_add("HOUR", F.lit(1), start)
     delay = (F.unix_micros(F.col("ingested_at")) - F.unix_micros(hour_end)) / F.lit(3.6e9)
-    e = t.events.select(utc_day(start).alias("day"), delay.alias("delay"))
+    single = t.log.select("seq", "time", "ingested_at").distinct()
+    e = single.select(utc_day(start).alias("day"), delay.alias("delay"))
     return e.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.sum((F.col("delay") > 2).cast("long")).alias("n_late_2h"),

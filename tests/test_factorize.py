@@ -160,14 +160,15 @@ def test_exact_median_matches_numpy(spark):
     assert got["hot"][0] == float(np.median([v for g, v in rows if g == "hot"]))
 
 
-def test_global_rank_is_dense_and_ordered(spark):
-    from offerlens.operators.ranking import with_global_rank
-
-    rnd = random.Random(5)
-    seqs = rnd.sample(range(100000), 997)
-    df = spark.createDataFrame([(s,) for s in seqs], "seq long").repartition(6)
-    ranked = sorted((r["seq"], r["global_rank"]) for r in with_global_rank(df, ["seq"]).collect())
-    assert [r for _, r in ranked] == list(range(len(seqs)))
+def test_median_of_mostly_equal_values(spark):
+    from offerlens.operators.ranking import exact_median
+
+    values = [0.0] * 900 + [float(v) for v in range(1, 101)] + [None] * 7
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    assert [tuple(r) for r in exact_median(df, [], "v").collect()] == [(0.0, 1000)]
+    halves = spark.createDataFrame([(v,) for v in [1.0] * 50 + [4.0] * 50], "v double")
+    assert exact_median(halves, [], "v").first()["median"] == 2.5
+    assert exact_median(df.where("v is null"), [], "v").collect() == []
 
 
 def test_hashed_factors_agree_between_spark_and_python(spark):
