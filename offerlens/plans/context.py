@@ -97,3 +97,19 @@ class Tables:
         """Median spend deviation over all profiles (0 when there are none)."""
         row = exact_median(self.spend, [], "stddev_transaction").collect()
         return float(row[0]["median"]) if row else 0.0
+
+
+class ExportedTables(Tables):
+    """The same tables from a folder of JSON Lines exports, whose event log has no order column."""
+
+    @cached_property
+    def portfolio(self) -> DataFrame:
+        return tables.read_jsonl(self.spark, f"{self.data_dir}/offer_portfolio", "offer_portfolio")
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return tables.read_jsonl(self.spark, f"{self.data_dir}/member_profiles", "member_profiles")
+
+    @cached_property
+    def log(self) -> DataFrame:
+        return tables.read_unordered_log(self.spark, f"{self.data_dir}/offer_transcript")

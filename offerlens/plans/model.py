@@ -24,7 +24,7 @@ from offerlens.operators import scoring
 from offerlens.operators import yields as yield_ops
 from offerlens.operators.factorize import Config, train
 from offerlens.operators.ranking import exact_median
-from offerlens.plans.context import Tables
+from offerlens.plans.context import ExportedTables, Tables
 from offerlens.sources.storage import complete, new_run_dir, write_once, write_table
 
 CONFIDENCE_LEVELS = [0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99]
@@ -352,7 +352,16 @@ def load_model(spark: SparkSession, run_dir: str) -> FittedModel:
 
 def fit_offer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the default model and return every model user x offer prediction."""
-    t = Tables(spark, data_dir)
+    return _fit_and_predict(Tables(spark, data_dir))
+
+
+def fit_from_jsonl(spark: SparkSession, export_dir: str) -> DataFrame:
+    """As :func:`fit_offer_model`, from JSON Lines exports of profiles, catalogue and event log."""
+    return _fit_and_predict(ExportedTables(spark, export_dir))
+
+
+def _fit_and_predict(t: Tables) -> DataFrame:
+    spark = t.spark
     model = fit(t)
     preds = model.predictions().select("user_id", "offer_id", F.col("score").alias("predicted_yield"))
     cells = yield_ops.observed_cells(spark.read.parquet(f"{model.run_dir}/yield_matrix")).select(

@@ -260,6 +260,46 @@ def confidence_filter_sql(confidence: float = 0.9) -> str:
     return PARSED_EVENTS_SQL + f"SELECT user_id, offer_id, score FROM standin WHERE sigma > 0 AND score > sigma * {z!r}"
 
 
+_RECEIPTS_SQL = PARSED_EVENTS_SQL + """, receipts AS (
+    SELECT e.seq, e.person AS user_id, o.id AS offer_id, e."time" AS received_hour, 24 * o.duration AS open_hours
+    FROM events e JOIN offer_portfolio o ON o.id = e.first_value
+    WHERE e.event = 'offer received' AND e.key = 'offer_id' AND e.person IS NOT NULL
+)"""
+
+RECEIPT_OUTCOMES_SQL = _RECEIPTS_SQL + """, firsts AS (
+    SELECT r.seq, r.user_id, r.offer_id, r.received_hour,
+        MIN(e."time") FILTER (e.event = 'offer viewed') AS first_view_hour,
+        MIN(e."time") FILTER (e.event = 'offer completed') AS first_completion_hour
+    FROM receipts r LEFT JOIN events e ON e.person = r.user_id AND e.first_value = r.offer_id AND e.key = 'offer_id'
+        AND e."time" BETWEEN r.received_hour AND r.received_hour + r.open_hours
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN first_view_hour <= first_completion_hour THEN 'completed_after_view'
+    WHEN first_completion_hour IS NOT NULL THEN 'completed_unseen'
+    WHEN first_view_hour IS NOT NULL THEN 'viewed' ELSE 'ignored' END AS outcome
+FROM firsts"""
+
+SPEND_AROUND_OFFERS_SQL = _RECEIPTS_SQL + """, counted AS (
+    SELECT * FROM receipts
+    WHERE received_hour - open_hours >= (SELECT MIN("time") FROM offer_transcript)
+      AND received_hour + open_hours <= (SELECT MAX("time") + 1 FROM offer_transcript)
+), purchases AS (
+    SELECT tx.user_id, tx.amount_units, e."time" FROM tx JOIN events e USING (seq)
+), spans AS (
+    SELECT c.seq, c.offer_id, c.user_id IN (SELECT id FROM member_profiles) AS in_profile,
+        COALESCE(SUM(p.amount_units) FILTER (p."time" < c.received_hour), 0) AS before,
+        COALESCE(SUM(p.amount_units) FILTER (p."time" >= c.received_hour), 0) AS during
+    FROM counted c LEFT JOIN purchases p ON p.user_id = c.user_id
+        AND p."time" >= c.received_hour - c.open_hours AND p."time" < c.received_hour + c.open_hours
+    GROUP BY c.seq, c.offer_id, c.user_id
+)
+SELECT o.id AS offer_id, i.in_profile, COUNT(s.seq) AS n_receipts, AVG(s.before) AS mean_before,
+    AVG(s.during) AS mean_during, AVG(s.during) - AVG(s.before) AS change
+FROM offer_portfolio o CROSS JOIN (VALUES (true), (false)) i(in_profile)
+LEFT JOIN spans s ON s.offer_id = o.id AND s.in_profile = i.in_profile
+GROUP BY o.id, i.in_profile"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
     return {
@@ -297,4 +337,6 @@ def oracle_queries() -> dict[str, str]:
         "rank_personal": RANK_PERSONAL_SQL,
         "training_loss": TRAINING_LOSS_SQL,
         "confidence_filter": confidence_filter_sql(),
+        "receipt_outcomes": RECEIPT_OUTCOMES_SQL,
+        "spend_around_offers": SPEND_AROUND_OFFERS_SQL,
     }

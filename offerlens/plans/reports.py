@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.time import utc_day
 from offerlens.functions.bands import age_band, income_band
+from offerlens.functions.payload import truncate_toward_zero
 from offerlens.operators import events as ev
+from offerlens.operators import receipts
 from offerlens.operators import yields as yield_ops
 from offerlens.operators.ranking import exact_median
 from offerlens.plans.context import Tables
+from offerlens.sources.storage import cut_lineage
 
 # Start of the campaign: event times are whole hours counted from here.
 CAMPAIGN_START = "2026-01-05T00:00:00Z"
@@ -241,3 +244,27 @@ def approx_distinct_completers(spark: SparkSession, data_dir: str, rsd: float =
         F.approx_count_distinct(F.when(F.col("_r"), F.col("user_id")), rsd).alias("approx_receivers"),
         F.approx_count_distinct(F.when(~F.col("_r"), F.col("user_id")), rsd).alias("approx_completers"),
     )
+
+
+def _durations(t: Tables) -> DataFrame:
+    """``offer_id`` and ``duration`` of the size-checked catalogue."""
+    return t.catalogue.join(t.portfolio.select(F.col("id").alias("offer_id"), "duration"), "offer_id").select("offer_id", "duration")
+
+
+def receipt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each received offer while it was open: viewed, completed or ignored."""
+    t = Tables(spark, data_dir)
+    events = cut_lineage(t.events_of(ev.RECEIVED, ev.VIEWED, ev.COMPLETED))
+    return receipts.receipt_outcomes(events, _durations(t))
+
+
+def spend_around_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer, what customers spend while it is open against an equally long span before."""
+    t = Tables(spark, data_dir)
+    durations = _durations(t)
+    span = t.log.agg(F.min("time").alias("first"), F.max("time").alias("last")).first()
+    opened = receipts.open_offers(t.events_of(ev.RECEIVED), durations)
+    bought = t.events_of(ev.TRANSACTION).where(F.col("amount").isNotNull()).select(
+        F.col("person").alias("user_id"), "time", truncate_toward_zero(F.col("amount")).alias("amount_units")
+    )
+    return receipts.spend_around_offers(opened, bought, t.profiles, durations, span["first"], span["last"])

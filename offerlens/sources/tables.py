@@ -7,9 +7,12 @@ inference pass runs over the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offerlens.sources.storage import cut_lineage
+
 PORTFOLIO_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -100,3 +103,29 @@ def read_jsonl(spark: SparkSession, path: str, name: str) -> DataFrame:
 def write_jsonl(df: DataFrame, path: str) -> None:
     """Export a table as JSON Lines that :func:`read_jsonl` reads back unchanged."""
     df.write.mode("errorifexists").option("timestampFormat", JSONL_TIMESTAMP_FORMAT).json(path)
+
+
+LOG_LINE_SCHEMA = T.StructType([f for f in TRANSCRIPT_SCHEMA.fields if f.name not in ("seq", "ingested_at")])
+
+
+def read_unordered_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read an event log from JSON Lines that carry no order column.
+
+    A line's place, counted from 1 through all files in the order of their
+    names, becomes ``seq``, so equal lines stay separate events.  Lines are
+    numbered within the part of a file that one task reads; only the line counts
+    of those parts are summed up in order.  ``ingested_at`` is null.
+    """
+    part = ["file_name", "file_block_start"]
+    lines = cut_lineage(
+        spark.read.text(path).select(
+            F.col("value").alias("line"), *[F.col(f"_metadata.{c}") for c in part], F.monotonically_increasing_id().alias("row")
+        )
+    )
+    earlier = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy(*part).agg(F.min("row").alias("first_row"), F.count("*").alias("n"))
+    parts = parts.select(*part, "first_row", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(parts, part).select(
+        (F.col("before") + F.col("row") - F.col("first_row") + 1).alias("seq"),
+        F.from_json("line", LOG_LINE_SCHEMA).alias("event_line"),
+    ).select("seq", "event_line.*", F.lit(None).cast("timestamp").alias("ingested_at"))

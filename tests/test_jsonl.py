@@ -49,3 +49,14 @@ def test_catalogue_profiles_and_requests_keep_lists_and_nulls(spark, scratch_dir
         "rec_requests",
         [(1, "u1", 0.7, dt.datetime(2026, 2, 1, 9, 0, 0, 123456)), (2, None, None, dt.datetime(2026, 2, 1, 9, 0, 1)), (3, "", 1.5, dt.datetime(2026, 2, 1, 9, 0, 2))],
     )
+
+
+def test_log_lines_are_numbered_through_all_files(spark, tmp_path):
+    # Made up for the test: equal lines, a missing person and an amount whose text must stay as written.
+    line = '{"person":"u1","event":"transaction","value":{"amount": 3.10},"time":0}'
+    files = {"a.json": [line, line], "b.json": ['{"person":null,"event":"offer viewed","value":null,"time":5}'], "c.json": [line]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    rows = sorted(tables.read_unordered_log(spark, str(tmp_path)).select("seq", "person", "value", "time").collect())
+    payload = '{"amount": 3.10}'
+    assert [tuple(r) for r in rows] == [(1, "u1", payload, 0), (2, "u1", payload, 0), (3, None, None, 5), (4, "u1", payload, 0)]
