@@ -118,8 +118,8 @@ def read_unordered_log(spark: SparkSession, path: str) -> DataFrame:
     """
     part = ["file_name", "file_block_start"]
     lines = cut_lineage(
-        spark.read.text(path).select(
-            F.col("value").alias("line"), *[F.col(f"_metadata.{c}") for c in part], F.monotonically_increasing_id().alias("row")
+        spark.read.schema(LOG_LINE_SCHEMA).json(path).select(
+            "*", *[F.col(f"_metadata.{c}") for c in part], F.monotonically_increasing_id().alias("row")
         )
     )
     earlier = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
@@ -127,5 +127,6 @@ def read_unordered_log(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select(*part, "first_row", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     return lines.join(parts, part).select(
         (F.col("before") + F.col("row") - F.col("first_row") + 1).alias("seq"),
-        F.from_json("line", LOG_LINE_SCHEMA).alias("event_line"),
-    ).select("seq", "event_line.*", F.lit(None).cast("timestamp").alias("ingested_at"))
+        *LOG_LINE_SCHEMA.names,
+        F.lit(None).cast("timestamp").alias("ingested_at"),
+    )
