@@ -51,20 +51,15 @@ def regions(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def signatures(region: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     """Earliest dart of each coordinate (0: none in time), one row per text."""
     limit = COORDINATES * (np.log(COORDINATES) + 3) / np.maximum(np.bincount(text, minlength=n), 1)
-    seed, time, thrown = region, np.zeros(len(region)), []
+    seed, time, earliest = region, np.zeros(len(region)), np.full(n * COORDINATES, np.inf)
     while len(seed):
         seed = texts.mix(seed + _STEP)
         time = time - np.log(((seed >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53)
         hit = time <= limit[text]
         seed, time, text = seed[hit], time[hit], text[hit]
-        slot = text.astype(np.uint64) * np.uint64(COORDINATES) + texts.mix(seed) % np.uint64(COORDINATES)
-        thrown.append(slot << np.uint64(45) | time.view(np.uint64) >> np.uint64(18))
-    darts = np.sort(np.concatenate(thrown)) if thrown else np.zeros(0, np.uint64)
-    slot = darts >> np.uint64(45)
-    first = np.flatnonzero(np.append(True, slot[1:] != slot[:-1])[: len(slot)])
-    out = np.zeros(n * COORDINATES, np.uint64)
-    out[slot[first].astype(np.int64)] = darts[first] & np.uint64((1 << 45) - 1)
-    return out.reshape(n, COORDINATES)
+        np.minimum.at(earliest, text * COORDINATES + (texts.mix(seed) % np.uint64(COORDINATES)).astype(np.int64), time)
+    # The last bits of a time may differ between processors.
+    return np.where(earliest < np.inf, earliest.view(np.uint64) >> np.uint64(18), np.uint64(0)).reshape(n, COORDINATES)
 
 
 def bands(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

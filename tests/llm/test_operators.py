@@ -10,9 +10,10 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from offerlens.llm import decontamination, languages, lines, near_copies, packing, passages, quality, rans, tokens, toxicity, vectors
+from offerlens.llm import decontamination, languages, lines, near_copies, packing, passages, quality, rans, texts, tokens, toxicity, vectors
 
 SCHEMA = "doc_id long, text string, lang string, _key string, n_words long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,6 +87,16 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((s[0] == s[1]).mean() - 0.8) < 0.12
 
 
+def test_every_text_of_a_large_batch_has_its_own_signature():
+    short = [" ".join(prose(i, 30)) for i in range(10_000)]
+    short[-1], short[-2] = short[0] + " end", short[-3] + " end"
+    got = near_copies.bands(*texts.buffer(pa.array(short)))
+    assert (got[0] == got[-1]).any() and (got[-3] == got[-2]).any()
+    assert not (got[-3] == got[-1]).any() and not (got[5000] == got[-3]).any()
+    for i in (0, 5000, 9999):
+        assert (near_copies.bands(*texts.buffer(pa.array(short[i : i + 1])))[0] == got[i]).all()
+
+
 def test_replaced_words_do_not_hide_a_leak(spark, docs):
     item = prose(1, 400)[50:90]
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
@@ -205,8 +216,6 @@ def test_toxic_words_are_learned_and_found_anywhere():
         sample.append(" ".join(words))
     toxic = np.array([i // 2 % 4 == 0 for i in range(600)], np.int64)
     model = toxicity.ToxicityModel(sample[:400], toxic[:400])
-    import pyarrow as pa
-
     assert ((model.score(pa.array(sample[400:] + [None, ""]))[:200] >= 0.5) == toxic[400:]).mean() > 0.95
 
 
