@@ -71,8 +71,10 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     numbered = cut_lineage(keyed.select(*_DOC, "text").mapInArrow(number, "_doc_order long, _text_key long, lines array<long>, first array<int>, length array<int>").dropDuplicates(_DOC))
     level = cut_lineage(_ranked(numbered.select(*_DOC, F.posexplode("lines").alias("line", "hash")), ["hash"]).select(*_DOC, "line", "rank"))
     runs = numbered.select(*_DOC, F.inline(F.arrays_zip("first", "length")))
+    # Lines of only white space have no words, so a run can have more lines than words.
+    longest = numbered.select(F.max(F.array_max("length"))).first()[0] or 1
     found, deep = None, 1
-    while deep <= min_words:  # a run of that many words has no more lines
+    while deep <= longest:
         right = level.withColumnRenamed("rank", "right")
         # A run of up to twice ``deep`` lines is named by the runs of ``deep`` lines at its start and at its end.
         here = runs.where((F.col("length") >= deep) & (F.col("length") < 2 * deep)).withColumn("line", F.col("first"))
@@ -81,7 +83,7 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
         later = here.join(earliest, ["length", "rank", "right"]).where((F.col("_doc_order") > F.col("e._doc_order")) | (F.col("_doc_order") == F.col("e._doc_order")) & (F.col("first") > F.col("e.first")))
         later = later.select(*_DOC, "first", "length")
         found = later if found is None else found.union(later)
-        if 2 * deep <= min_words:
+        if 2 * deep <= longest:
             pairs = level.join(right.withColumn("line", F.col("line") - deep), [*_DOC, "line"]).withColumnRenamed("rank", "left")
             level = cut_lineage(_ranked(pairs, ["left", "right"]).select(*_DOC, "line", "rank"))
         deep *= 2

@@ -72,6 +72,14 @@ def test_lines_lose_later_copies_of_long_runs_only(docs):
     assert got[8]["text"] is None and got[5]["_key"] == "clash" and got[5]["n_words"] == 7
 
 
+def test_lines_without_words_do_not_hide_a_repeated_menu(spark):
+    menu = "\r\n\r\n\r\n".join(["home", "news", "shop", "jobs", "help", "press", "terms", "login"])
+    table = spark.createDataFrame([(1, menu), (2, menu), (3, "own\n" + menu)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in lines.delete_repeated_lines(table).collect()}
+    assert [got[i]["n_removed"] for i in (1, 2, 3)] == [0, 22, 22]
+    assert got[2]["text"] == "" and got[3]["text"] == "own"
+
+
 def test_near_copies_follow_exact_similarity(docs):
     got = collections.defaultdict(set)
     for r in near_copies.group_near_copies(docs).collect():
