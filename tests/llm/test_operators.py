@@ -115,6 +115,23 @@ def test_replaced_words_do_not_hide_a_leak(spark, docs):
     assert (got[50]["first_word"], got[50]["n_words"], got[50]["n_equal"]) == (2, 40, 35)
 
 
+def test_parts_of_an_item_are_leaks(spark):
+    item, short, other = prose(21, 59), prose(22, 20), prose(23, 80)
+    table = [
+        (1, other[:30] + item[:29] + other[30:]),
+        (2, other[:30] + item[:30] + ["more"] + item[30:]),
+        (3, other[:30] + [w if i % 4 else "other" for i, w in enumerate(item)]),
+        (4, other[:30] + short[:10] + ["more"] + short[10:] + other[30:]),
+        (5, item[45:] + other),
+        (6, other[:30] + item[20:32] + other[30:]),
+        (7, other),
+    ]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in table], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(1, 1), (2, 1), (3, 1), (4, 2), (5, 1)}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_files_and_packing_keep_every_id(spark, docs, rows, name):
     if not os.environ.get("TOKENIZER_DIR"):
