@@ -1,8 +1,8 @@
 """Groups embeddings that point almost the same way.
 
 Iterative quantisation learns a rotation of the vectors' main directions whose
-signs make balanced binary codes.  Each table keys the codes by some of their
-bits; vectors with equal keys in any table are compared by the cosine of their
+signs make balanced binary codes.  Every rotation gives one word of a code, and
+each table keys the codes by bits that no other table uses; vectors with equal keys in any table are compared by the cosine of their
 original values.  The number of bits follows the number of vectors, so buckets
 stay small, and the number of tables follows from the wanted recall.
 """
@@ -40,17 +40,27 @@ def learn_rotation(sample: np.ndarray, rounds: int = 30, seed: int = 7) -> tuple
     return centre, axes @ turn
 
 
-def tables_for(n: int, cosine: float, recall: float = 0.995, seed: int = 7) -> np.ndarray:
-    """Bit masks of the tables: about 64 vectors share a key, and a pair at ``cosine`` meets with chance ``recall``."""
+def code_words(x: np.ndarray, centre: np.ndarray, projections: list[np.ndarray]) -> np.ndarray:
+    """Code of every vector, one word for each projection."""
+    powers = np.uint64(1) << np.arange(CODE, dtype=np.uint64)
+    return np.stack([(((x - centre) @ p >= 0) * powers).sum(1, dtype=np.uint64) for p in projections], 1)
+
+
+def tables_for(n: int, cosine: float, recall: float = 0.995, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Code word and bit mask of each table: about 64 vectors share a key, and a pair at ``cosine`` meets with chance ``recall``.
+
+    No bit serves two tables, so every table is a new chance to meet.
+    """
     bits = min(32, max(8, math.ceil(math.log2(max(n, 1) / 64 + 1))))
     meet = (1 - math.acos(cosine) / math.pi) ** bits
     count = math.ceil(math.log(1 - recall) / math.log(1 - meet))
     rng = np.random.default_rng(seed)
-    order = np.concatenate([rng.permutation(CODE)[: CODE // bits * bits] for _ in range(count)]).reshape(-1, bits)[:count]
-    return (np.uint64(1) << order.astype(np.uint64)).sum(1, dtype=np.uint64)
+    each = CODE // bits
+    order = np.concatenate([rng.permutation(CODE)[: each * bits] for _ in range(math.ceil(count / each))]).reshape(-1, bits)[:count]
+    return np.arange(count) // each, (np.uint64(1) << order.astype(np.uint64)).sum(1, dtype=np.uint64)
 
 
-def compare(ids: np.ndarray, x: np.ndarray, codes: np.ndarray, weight: np.ndarray, side: np.ndarray, masks: np.ndarray, table: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def compare(ids: np.ndarray, x: np.ndarray, codes: np.ndarray, weight: np.ndarray, side: np.ndarray, tables: tuple[np.ndarray, np.ndarray], table: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of every vector of a block and the smallest id it reaches there.
 
     ``side`` is 0 or 1 when two parts of a bucket are compared with each other,
@@ -64,11 +74,9 @@ def compare(ids: np.ndarray, x: np.ndarray, codes: np.ndarray, weight: np.ndarra
     i, j = a[i], b[j]
     new = i < j if own.any() else np.ones(len(i), bool)
     i, j = i[new], j[new]
-    apart = codes[i] ^ codes[j]
-    new = np.ones(len(i), bool)
-    for mask in masks[:table]:
-        new &= (apart & mask) != 0
-    i, j = i[new], j[new]
+    for word, mask in zip(*(t[:table] for t in tables)):
+        new = (codes[i, word] ^ codes[j, word]) & mask != 0
+        i, j = i[new], j[new]
     links += np.bincount(i, weight[j], len(ids)).astype(np.int64) + np.bincount(j, weight[i], len(ids)).astype(np.int64)
     order = np.argsort(ids)
     label[order] = np.arange(len(ids))
@@ -106,18 +114,20 @@ def group_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
 
     sample = np.array([r["embedding"] for r in distinct.orderBy(F.xxhash64("rep")).limit(SAMPLE).select("embedding").collect()])
     sample /= np.abs(sample).max(1, keepdims=True)
-    centre, projection = learn_rotation(sample / np.linalg.norm(sample, axis=1, keepdims=True))
-    masks = tables_for(total, cosine)
-    powers = np.uint64(1) << np.arange(CODE, dtype=np.uint64)
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    tables = tables_for(total, cosine)
+    learned = [learn_rotation(sample, seed=7 + word) for word in range(tables[0][-1] + 1)]
+    centre, projections = learned[0][0], [projection for _, projection in learned]
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signs = (unit(batch.column("embedding")) - centre) @ projection >= 0
-            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in ("rep", "n", "embedding")} | {"code": pa.array((signs * powers).sum(1, dtype=np.uint64).view(np.int64))})
+            words = code_words(unit(batch.column("embedding")), centre, projections)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * words.shape[1], pa.int32()), pa.array(words.ravel().view(np.int64)))
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in ("rep", "n", "embedding")} | {"code": lists})
 
-    coded = cut_lineage(distinct.select("rep", "n", "embedding").mapInArrow(code, "rep long, n long, embedding array<double>, code long"))
-    keys = F.array(*(F.struct(F.lit(t).alias("table"), F.col("code").bitwiseAND(F.lit(int(m.view(np.int64)))).alias("key")) for t, m in enumerate(masks)))
-    placed = coded.select("rep", "code", F.inline(keys))
+    coded = cut_lineage(distinct.select("rep", "n", "embedding").mapInArrow(code, "rep long, n long, embedding array<double>, code array<long>"))
+    keys = F.array(*(F.struct(F.lit(t).alias("table"), F.col("code")[int(w)].bitwiseAND(F.lit(int(m.view(np.int64)))).alias("key")) for t, (w, m) in enumerate(zip(*tables))))
+    placed = coded.select("rep", F.inline(keys))
     buckets = placed.groupBy("table", "key").agg(F.count("*").alias("size")).where("size > 1")
     placed = placed.join(buckets, ["table", "key"]).withColumn("parts", F.ceil(F.col("size") / BLOCK).cast("int"))
     # A large bucket is cut into parts, and every two parts are compared in a task of their own.
@@ -128,8 +138,8 @@ def group_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     def block(rows: pa.Table) -> pa.Table:
         ids, table = rows.column("rep").to_numpy(), rows.column("table")[0].as_py()
         x = unit(rows.column("embedding").combine_chunks())
-        codes = rows.column("code").to_numpy().view(np.uint64)
-        links, lowest = compare(ids, x, codes, rows.column("n").to_numpy(), rows.column("side").to_numpy(), masks, table, cosine)
+        codes = rows.column("code").combine_chunks().flatten().to_numpy().reshape(len(ids), -1).view(np.uint64)
+        links, lowest = compare(ids, x, codes, rows.column("n").to_numpy(), rows.column("side").to_numpy(), tables, table, cosine)
         found = pa.array(links > 0)
         return pa.table({"rep": pa.array(ids), "links": pa.array(links), "lowest": pa.array(lowest)}).filter(found)
 

@@ -208,6 +208,18 @@ def test_vectors_equal_all_cosines(spark):
     assert all(got[500 + i]["n_links"] == 0 and got[500 + i]["kept"] for i in range(len(odd)))
 
 
+@pytest.mark.parametrize("n", [2_000, 10_000_000, 100_000_000])
+def test_near_vectors_meet_in_tables_of_any_size(n):
+    rng = np.random.default_rng(n)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    x, y = unit(rng.normal(size=(4000, 64))), rng.normal(size=(4000, 64))
+    y = 0.95 * x + (1 - 0.95**2) ** 0.5 * unit(y - (x * y).sum(1, keepdims=True) * x)
+    words, masks = vectors.tables_for(n, 0.95)
+    learned = [vectors.learn_rotation(x, seed=w) for w in range(words[-1] + 1)]
+    a, b = (vectors.code_words(v, learned[0][0], [p for _, p in learned]) for v in (x, y))
+    assert (((a ^ b)[:, words] & masks) == 0).any(1).mean() > 0.985
+
+
 def test_grades_keep_their_order():
     r = random.Random(1)
     sample, labels = [], []
