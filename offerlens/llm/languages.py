@@ -22,7 +22,6 @@ from offerlens.llm.toxicity import held_out
 from offerlens.sources.storage import cut_lineage
 
 ORDER, BITS, DISCOUNT = 4, 12, 0.75
-MOST_RUNS = 200_000  # per language; the most frequent ones
 _LETTER = np.zeros(1 << 16, np.int64)
 
 
@@ -114,8 +113,9 @@ def fit_languages(docs: DataFrame) -> dict[str, LanguageModel]:
     counts = cut_lineage(known.mapInArrow(count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")))
     models = {}
     for row in counts.select("lang").distinct().orderBy("lang").collect():
-        top = counts.where(F.col("lang") == row["lang"]).orderBy(F.desc("n"), "run").limit(MOST_RUNS).select("run", "n").toPandas()
-        models[row["lang"]] = LanguageModel.fit(top["run"].to_numpy(), top["n"].to_numpy())
+        # Rare runs count too: discounts and weights follow from how many different ones there are.
+        own = counts.where(F.col("lang") == row["lang"]).orderBy("run").select("run", "n").toArrow()
+        models[row["lang"]] = LanguageModel.fit(own["run"].to_numpy(), own["n"].to_numpy())
     return models
 
 

@@ -286,6 +286,12 @@ def test_languages_are_told_apart(spark, docs):
     assert [rest[i]["lang_pred"] for i in (1, 2, 3)] == ["und"] * 3 and not rest[4]["accepted"]
 
 
+def test_language_models_keep_rare_letter_runs(spark):
+    text = "".join(chr(0x4E00 + c) for c in np.random.default_rng(4).integers(0, 4096, 250_000))
+    model = languages.fit_languages(spark.createDataFrame([(text, "zz")], "text string, lang string"))["zz"]
+    assert len(model.runs[-1][0]) == len(np.unique(languages.letter_runs(pa.array([text]))[0])) > 240_000
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
