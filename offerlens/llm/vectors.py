@@ -49,8 +49,11 @@ def code_words(x: np.ndarray, centre: np.ndarray, projections: list[np.ndarray])
 def tables_for(n: int, cosine: float, recall: float = 0.995, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Code word and bit mask of each table: about 64 vectors share a key, and a pair at ``cosine`` meets with chance ``recall``.
 
-    No bit serves two tables, so every table is a new chance to meet.
+    No bit serves two tables, so every table is a new chance to meet.  Vectors that
+    fit one block all share a key: the centre of a few would part near ones.
     """
+    if n <= BLOCK:
+        return np.zeros(1, np.int64), np.zeros(1, np.uint64)
     bits = min(32, max(8, math.ceil(math.log2(max(n, 1) / 64 + 1))))
     meet = (1 - math.acos(cosine) / math.pi) ** bits
     count = math.ceil(math.log(1 - recall) / math.log(1 - meet))
@@ -89,23 +92,8 @@ def compare(ids: np.ndarray, x: np.ndarray, codes: np.ndarray, weight: np.ndarra
             return links, ids[order][label]
 
 
-def group_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
-    """vec_id, n_links, component_id and kept for every row with an ``embedding``.
-
-    Equal vectors are compared once and counted as often as they occur.
-    Vectors that are null, all zero, or hold null or non-finite values link with
-    nothing; so do vectors of another length than most.  vec_ids are taken to be
-    unique; repeated rows count as one vector.
-    """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    sound = rows.where("vec_id is not null and embedding is not null and size(embedding) > 0")
-    sound = sound.where("forall(embedding, v -> v is not null and not isnan(v) and abs(v) < double('Infinity')) and exists(embedding, v -> v <> 0)")
-    equal = sound.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count_distinct("vec_id").alias("n"))
-    distinct = cut_lineage(equal)
-    sizes = distinct.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    if sizes is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    distinct, total = distinct.where(F.size("embedding") == sizes["d"]), sizes["count"]
+def links_of(distinct: DataFrame, total: int, cosine: float) -> DataFrame:
+    """Links that ``total`` vectors of one length find in each block: rep, links and lowest (smallest rep reached)."""
 
     def unit(column: pa.Array) -> np.ndarray:
         x = column.flatten().to_numpy().reshape(len(column), -1)
@@ -143,7 +131,29 @@ def group_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         found = pa.array(links > 0)
         return pa.table({"rep": pa.array(ids), "links": pa.array(links), "lowest": pa.array(lowest)}).filter(found)
 
-    found = placed.join(coded, "rep").groupBy("table", "key", "p", "q").applyInArrow(block, "rep long, links long, lowest long")
+    return placed.join(coded, "rep").groupBy("table", "key", "p", "q").applyInArrow(block, "rep long, links long, lowest long")
+
+
+def group_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
+    """vec_id, n_links, component_id and kept for every row with an ``embedding``.
+
+    Equal vectors are compared once and counted as often as they occur.
+    Vectors that are null, all zero, or hold null or non-finite values link with
+    nothing; vectors of different lengths are not compared.  vec_ids are taken to
+    be unique; repeated rows count as one vector.
+    """
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    sound = rows.where("vec_id is not null and embedding is not null and size(embedding) > 0")
+    sound = sound.where("forall(embedding, v -> v is not null and not isnan(v) and abs(v) < double('Infinity')) and exists(embedding, v -> v <> 0)")
+    equal = sound.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count_distinct("vec_id").alias("n"))
+    distinct = cut_lineage(equal)
+    sizes = distinct.groupBy(F.size("embedding").alias("d")).count().orderBy("d").collect()
+    if not sizes:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    found = distinct.select("rep", F.lit(0).cast("long").alias("links"), F.col("rep").alias("lowest")).where("false")
+    for row in sizes:
+        if row["count"] > 1:
+            found = found.union(links_of(distinct.where(F.size("embedding") == row["d"]), row["count"], cosine))
     found = cut_lineage(found.groupBy("rep", "lowest").agg(F.sum("links").alias("links")))
     groups = components(found.select(F.col("rep").alias("a"), F.col("lowest").alias("b"))).withColumnRenamed("id", "rep")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))

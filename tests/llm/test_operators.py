@@ -208,6 +208,12 @@ def test_vectors_equal_all_cosines(spark):
     assert all(got[500 + i]["n_links"] == 0 and got[500 + i]["kept"] for i in range(len(odd)))
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    table = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.01]), (3, [1.0, 2.0]), (4, [1.0, 2.01]), (5, [1.0, 2.0]), (6, [3.0, -1.0, 0.0]), (7, [1.0])]
+    got = vectors.group_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (0, 7)}
+
+
 @pytest.mark.parametrize("n", [2_000, 10_000_000, 100_000_000])
 def test_near_vectors_meet_in_tables_of_any_size(n):
     rng = np.random.default_rng(n)
