@@ -197,7 +197,7 @@ def _sgd_epoch(users, offers, y, p, q, rate, schedule=None) -> None:
             q[o] = qo
 
 
-def _user_step(users, offers, y, p, q, reg, chunk_users=256) -> None:
+def solve_users(users, offers, y, p, q, reg, chunk_users=256) -> None:
     """Least-squares user factors given the offer factors.
 
     Cells are in user order, so each chunk of users owns a contiguous run of
@@ -276,7 +276,7 @@ def _round_function(offer_q: dict[int, np.ndarray], configs: dict[int, Config],
                         _sgd_epoch(users, offers, y, p, q, cfg.rate, schedule)
                     else:
                         with np.errstate(all="ignore"):
-                            _user_step(users, offers, y, p, q, cfg.reg)
+                            solve_users(users, offers, y, p, q, cfg.reg)
                             ata_out, atb_out = _offer_normal_equations(users, offers, y, p, m)
                     s = _sse(users, offers, y, p, q)
                     sse_local.append(s)
@@ -345,19 +345,6 @@ def prepare_blocks(cells: DataFrame, offer_ids: list[str], configs: dict[int, Co
     return base.select(config_ids, *[f.name for f in _BLOCK_SCHEMA.fields]).select(*STATE_COLUMNS)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _hadoop_fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def _save(spark, state_dir, epoch, state, offer_q, history, diverged_at, configs):
     """Write the state of an epoch; the folder of an attempt that was cut short is never read."""
     base = f"{state_dir}/epoch={epoch:06d}/{uuid.uuid4().hex}"
@@ -380,9 +367,9 @@ def _save(spark, state_dir, epoch, state, offer_q, history, diverged_at, configs
 
 def _latest_saved(spark, state_dir) -> tuple[int, str] | None:
     """The last epoch with a complete save, and its folder."""
-    for name in sorted(_list_dirs(spark, state_dir), reverse=True):
+    for name in sorted(storage.list_folders(spark, state_dir), reverse=True):
         if name.startswith("epoch="):
-            for attempt in sorted(_list_dirs(spark, f"{state_dir}/{name}")):
+            for attempt in sorted(storage.list_folders(spark, f"{state_dir}/{name}")):
                 if storage.complete(spark, f"{state_dir}/{name}/{attempt}/progress"):
                     return int(name.split("=", 1)[1]), f"{state_dir}/{name}/{attempt}"
     return None

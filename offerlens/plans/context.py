@@ -99,6 +99,15 @@ class Tables:
         return float(row[0]["median"]) if row else 0.0
 
 
+class Snapshot(Tables):
+    """The tables of a folder as if its log held only ``events``, some of its prepared events."""
+
+    def __init__(self, t: Tables, events: DataFrame):
+        super().__init__(t.spark, t.data_dir)
+        self.portfolio, self.profiles, self.requests, self.catalogue = t.portfolio, t.profiles, t.requests, t.catalogue
+        self.events = events
+
+
 class ExportedTables(Tables):
     """The same tables from a folder of JSON Lines exports, whose event log has no order column."""
 

@@ -14,6 +14,8 @@ built on it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from offerlens.operators import yields as yield_ops
 from offerlens.operators.factorize import Config, train
 from offerlens.operators.ranking import exact_median
 from offerlens.plans.context import ExportedTables, Tables
-from offerlens.sources.storage import complete, new_run_dir, write_once, write_table
+from offerlens.sources.storage import complete, list_folders, new_run_dir, write_once, write_table
 
 CONFIDENCE_LEVELS = [0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99]
 
@@ -268,28 +270,41 @@ MODEL_TABLES = ("user_factors", "offer_factors", "model_users", "spread")
 # Trained model -----------------------------------------------------------------
 
 
+class Diverged(ValueError):
+    """Training left the finite numbers; no model was published."""
+
+
 class FittedModel:
-    """A trained factorization, read from the folder that holds all it needs to answer requests."""
+    """A trained factorization, read from the folder that holds all it needs to answer requests.
+
+    ``fitted_factors`` are those of the customers it was trained on; ``user_factors``
+    and ``users`` also hold the customers that :func:`add_users` added since.
+    """
 
     def __init__(self, spark: SparkSession, run_dir: str):
         self.run_dir = run_dir
-        self.user_factors, self.offer_factors, self.users, spread = (
+        self.fitted_factors, self.offer_factors, self.users, spread = (
             spark.read.parquet(f"{run_dir}/{name}") for name in MODEL_TABLES
         )
         self.median_sigma = float(spread.first()["median_sigma"])
+        self.user_factors = self.fitted_factors
+        for name in list_folders(spark, f"{run_dir}/added"):
+            if complete(spark, f"{run_dir}/added/{name}/model_users"):
+                factors, users = (spark.read.parquet(f"{run_dir}/added/{name}/{table}") for table in ("user_factors", "model_users"))
+                self.user_factors, self.users = self.user_factors.unionByName(factors), self.users.unionByName(users)
 
     def user_scores(self) -> DataFrame:
         """Per model user: ``user_id``, ``sigma`` and ranked predicted ``scores``."""
         ranked = scoring.factor_scores(self.user_factors, self.offer_factors)
         return ranked.join(self.users, "user_id")
 
-    def predictions(self) -> DataFrame:
-        ranked = scoring.factor_scores(self.user_factors, self.offer_factors)
+    def predictions(self, user_factors: DataFrame | None = None) -> DataFrame:
+        ranked = scoring.factor_scores(user_factors or self.user_factors, self.offer_factors)
         return scoring.explode_ranked(ranked.select("user_id", "scores"), keep=["user_id"])
 
     def popular(self) -> DataFrame:
-        """Median prediction per model offer over model users, computed once per model."""
-        medians = exact_median(self.predictions(), ["offer_id"], "score", "score").select("offer_id", "score")
+        """Median prediction per model offer over the customers it was trained on, computed once per model."""
+        medians = exact_median(self.predictions(self.fitted_factors), ["offer_id"], "score", "score").select("offer_id", "score")
         return write_once(medians, f"{self.run_dir}/popular")
 
     def recommend(self, requests: DataFrame) -> DataFrame:
@@ -331,7 +346,7 @@ def fit(
     result = train(cells, {0: cfg}, epochs, state_dir=f"{run_dir}/training")
     write_once(result.loss_table(spark, 0).coalesce(1), f"{run_dir}/training_loss")
     if result.diverged_at[0] is not None:
-        raise ValueError(
+        raise Diverged(
             f"training diverged at epoch {result.diverged_at[0]}; nothing was published. "
             f"Try a smaller rate than {rate} (losses: {run_dir}/training_loss)"
         )
@@ -342,6 +357,16 @@ def fit(
     return load_model(spark, run_dir)
 
 
+def add_users(model: FittedModel, factors: DataFrame, users: DataFrame) -> None:
+    """Add customers (``user_id`` with ``factors`` and with ``sigma``) to a saved model.
+
+    They go to a folder of their own, which counts once both tables are complete.
+    """
+    added = f"{model.run_dir}/added/{uuid.uuid4().hex}"
+    write_table(factors.select("user_id", "factors"), f"{added}/user_factors")
+    write_table(users.select("user_id", "sigma"), f"{added}/model_users")
+
+
 def load_model(spark: SparkSession, run_dir: str) -> FittedModel:
     """The model that :func:`fit` saved in ``run_dir``; nothing is trained and no input table is read."""
     missing = [name for name in MODEL_TABLES if not complete(spark, f"{run_dir}/{name}")]

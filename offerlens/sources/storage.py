@@ -56,6 +56,13 @@ def cut_lineage(df: DataFrame, job: str = "lineage") -> DataFrame:
     return write_table(df, new_run_dir(df.sparkSession, job))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders at ``path``, in order; none if it does not exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to its end at ``path``."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
