@@ -32,6 +32,7 @@ partitioning.
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import uuid
 from dataclasses import dataclass, field
@@ -345,33 +346,18 @@ def prepare_blocks(cells: DataFrame, offer_ids: list[str], configs: dict[int, Co
     return base.select(config_ids, *[f.name for f in _BLOCK_SCHEMA.fields]).select(*STATE_COLUMNS)
 
 
-def _save(spark, state_dir, epoch, state, offer_q, history, diverged_at, configs):
-    """Write the state of an epoch; the folder of an attempt that was cut short is never read."""
-    base = f"{state_dir}/epoch={epoch:06d}/{uuid.uuid4().hex}"
-    state.select(*STATE_COLUMNS).write.parquet(f"{base}/state")
-    rows = []
-    for c in sorted(configs):
-        rows.append(
-            (
-                c,
-                [float(x) for x in offer_q[c].ravel()],
-                [None if v is None else float(v) for v in history[c][: epoch + 1]],
-                diverged_at[c],
-            )
-        )
-    spark.createDataFrame(rows, "config int, offer_factors array<double>, history array<double>, diverged_at int").coalesce(
-        1
-    ).write.parquet(f"{base}/progress")
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{base}/state")
-
-
-def _latest_saved(spark, state_dir) -> tuple[int, str] | None:
-    """The last epoch with a complete save, and its folder."""
-    for name in sorted(storage.list_folders(spark, state_dir), reverse=True):
-        if name.startswith("epoch="):
-            for attempt in sorted(storage.list_folders(spark, f"{state_dir}/{name}")):
-                if storage.complete(spark, f"{state_dir}/{name}/{attempt}/progress"):
-                    return int(name.split("=", 1)[1]), f"{state_dir}/{name}/{attempt}"
+def saved_epoch(spark: SparkSession, state_dir: str, configs: dict[int, Config], epoch: int | None = None) -> tuple[int, TrainResult] | None:
+    """What :func:`train` saved in ``state_dir`` after ``epoch`` (default: the last one), or None."""
+    names = [n for n in storage.list_folders(spark, state_dir) if n.startswith("epoch=") and epoch in (None, int(n[6:]))]
+    for name in reversed(names):
+        for attempt in storage.list_folders(spark, f"{state_dir}/{name}"):
+            path = f"{state_dir}/{name}/{attempt}"
+            if storage.exists(spark, f"{path}/progress.json"):
+                saved = json.loads(spark.read.text(f"{path}/progress.json", wholetext=True).first()[0])
+                state = spark.read.schema(ROUND_SCHEMA).parquet(f"{path}/state").select(*STATE_COLUMNS)
+                factors, history, diverged = ({int(c): v for c, v in saved[key].items()} for key in ("offer_factors", "history", "diverged_at"))
+                factors = {c: np.array(q, dtype=np.float64).reshape(-1, configs[c].k) for c, q in factors.items()}
+                return int(name[6:]), TrainResult(state, saved["offer_ids"], factors, history, diverged, configs, saved["n_blocks"])
     return None
 
 
@@ -389,13 +375,14 @@ def train(
 ) -> TrainResult:
     """Train every configuration side by side on the observed ``cells``.
 
-    ``cells`` has ``user_id``, ``offer_id`` and a non-null ``yield``.  With a
-    ``state_dir`` the state is saved whenever the blocks are brought together
-    and a later call with the same folder resumes from the last save.
-    ``stop_at`` lists epochs at which ``on_epoch(result, epoch)`` is called
-    with the factors of that epoch.
+    ``cells`` has ``user_id``, ``offer_id`` and a non-null ``yield``.  The state is
+    saved in ``state_dir`` whenever the blocks are brought together, and a later call
+    with the same folder resumes from the last save.  With ``average_every`` 1 that is
+    after every epoch, and every loss is that of the saved factors.  ``stop_at`` lists
+    epochs at which ``on_epoch(result, epoch)`` is called with the factors of that epoch.
     """
     spark = cells.sparkSession
+    state_dir = state_dir or storage.new_run_dir(spark, "training")
     offer_rows = collect_offers(cells.groupBy("offer_id").agg(F.count(F.lit(1)).alias("n")), ["offer_id", "n"])
     offer_ids = [r["offer_id"] for r in offer_rows]
     offer_cells = np.array([r["n"] for r in offer_rows], dtype=np.float64)[:, None]
@@ -403,29 +390,23 @@ def train(
         n_blocks = max(1, math.ceil(offer_cells.sum() / cells_per_block))
     tasks = n_blocks * len(configs)
     als = any(cfg.solver == "als" for cfg in configs.values())
-    offer_q = {c: hashed_matrix(cfg.seed, "offer", offer_ids, cfg.k) for c, cfg in configs.items()}
-    history: dict[int, list[float | None]] = {c: [None] * (epochs + 1) for c in configs}
-    diverged_at: dict[int, int | None] = {c: None for c in configs}
-    epoch = 0
-    state = None
-    if state_dir is not None:
-        last = _latest_saved(spark, state_dir)
-        if last is not None:
-            epoch, base = last
-            state = spark.read.schema(STATE_SCHEMA).parquet(f"{base}/state")
-            for row in spark.read.parquet(f"{base}/progress").collect():
-                c = row["config"]
-                offer_q[c] = np.asarray(row["offer_factors"], dtype=np.float64).reshape(len(offer_ids), configs[c].k)
-                saved = list(row["history"])
-                history[c][: len(saved)] = saved
-                diverged_at[c] = row["diverged_at"]
-    if state is None:
-        state = storage.cut_lineage(prepare_blocks(cells, offer_ids, configs, n_blocks))
     stops = sorted(set(stop_at or []))
+    last = saved_epoch(spark, state_dir, configs)
+    if last is None:
+        offer_q = {c: hashed_matrix(cfg.seed, "offer", offer_ids, cfg.k) for c, cfg in configs.items()}
+        state = storage.cut_lineage(prepare_blocks(cells, offer_ids, configs, n_blocks))
+        epoch, last = 0, (0, TrainResult(state, offer_ids, offer_q, {c: [] for c in configs}, dict.fromkeys(configs), configs, n_blocks))
+    epoch, result = last
+    offer_q, diverged_at = result.offer_factors, result.diverged_at
+    history = {c: (known + [None] * (epochs + 1))[: epochs + 1] for c, known in result.history.items()}
+    state = result.state
     while epoch < epochs:
         local = 1 if als else min([average_every, epochs - epoch, *(e - epoch for e in stops if e > epoch)])
         # One block a partition: reading a small table would put them all into one task.
-        out = state.repartition(tasks).mapInPandas(_round_function(offer_q, configs, local), ROUND_SCHEMA).persist()
+        out = state.repartition(tasks).mapInPandas(_round_function(offer_q, configs, local), ROUND_SCHEMA)
+        save = f"{state_dir}/epoch={epoch + local:06d}/{uuid.uuid4().hex}"
+        out.write.parquet(f"{save}/state")
+        out = spark.read.schema(ROUND_SCHEMA).parquet(f"{save}/state")
         summary = _summarise(out, configs, len(offer_ids), als)
         for c, cfg in configs.items():
             if diverged_at[c] is not None or c not in summary:
@@ -442,17 +423,17 @@ def train(
             if bad or not np.isfinite(offer_q[c]).all():
                 diverged_at[c] = min(bad, default=epoch + local)
         epoch += local
-        if state_dir is not None:
-            state = _save(spark, state_dir, epoch, out, offer_q, history, diverged_at, configs)
-        else:
-            state = storage.cut_lineage(out.select(*STATE_COLUMNS))
-        out.unpersist()
+        state = out.select(*STATE_COLUMNS)
+        progress = {"offer_ids": offer_ids, "n_blocks": n_blocks, "diverged_at": diverged_at}
+        progress |= {"offer_factors": {c: q.ravel().tolist() for c, q in offer_q.items()}, "history": {c: h[: epoch + 1] for c, h in history.items()}}
+        # The save counts from here on; an attempt that was cut short is never read.
+        storage.write_text(spark, f"{save}/progress.json", json.dumps(progress))
         if on_epoch is not None and epoch in stops:
             on_epoch(TrainResult(state, offer_ids, dict(offer_q), history, diverged_at, configs, n_blocks), epoch)
-    last = _summarise(state.repartition(tasks).mapInPandas(_round_function(offer_q, configs, 0), ROUND_SCHEMA), configs, len(offer_ids), False)
+    final = _summarise(state.repartition(tasks).mapInPandas(_round_function(offer_q, configs, 0), ROUND_SCHEMA), configs, len(offer_ids), False)
     for c in configs:
-        if diverged_at[c] is None and c in last:
-            history[c][epochs] = float(last[c]["sse_start"][0])
+        if diverged_at[c] is None and c in final:
+            history[c][epochs] = float(final[c]["sse_start"][0])
             if not math.isfinite(history[c][epochs]):
                 diverged_at[c] = epochs
     return TrainResult(state, offer_ids, offer_q, history, diverged_at, configs, n_blocks)

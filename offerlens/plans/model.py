@@ -397,13 +397,19 @@ def _fit_and_predict(t: Tables) -> DataFrame:
     )
 
 
-def factorize_sgd(spark: SparkSession, data_dir: str, k: int = 35, rate: float = 0.0002, epochs: int = 100, seed: int = 0) -> DataFrame:
-    """Loss per epoch of stochastic-gradient training; factors are written every few epochs."""
-    t = Tables(spark, data_dir)
-    run_dir = new_run_dir(spark, "factorize_sgd")
-    result = train(t.cells, {0: Config(k=k, rate=rate, solver="sgd", seed=seed)}, epochs, state_dir=f"{run_dir}/training")
-    result.user_factors(0).write.parquet(f"{run_dir}/user_factors")
-    result.offer_factor_table(spark, 0).write.parquet(f"{run_dir}/offer_factors")
+def factorize_sgd(
+    spark: SparkSession, data_dir: str, k: int = 35, rate: float = 0.0002, epochs: int = 100, seed: int = 0, run_dir: str | None = None
+) -> DataFrame:
+    """Loss per epoch of stochastic-gradient training.
+
+    Factors are saved after every epoch, and each loss is that of the saved factors.
+    A run that was stopped goes on from its last epoch when it gets the same ``run_dir``.
+    """
+    run_dir = run_dir or new_run_dir(spark, "factorize_sgd")
+    cells = write_once(Tables(spark, data_dir).cells, f"{run_dir}/yield_matrix")
+    result = train(cells, {0: Config(k=k, rate=rate, seed=seed)}, epochs, average_every=1, state_dir=f"{run_dir}/training")
+    write_once(result.user_factors(0), f"{run_dir}/user_factors")
+    write_once(result.offer_factor_table(spark, 0), f"{run_dir}/offer_factors")
     return result.loss_table(spark, 0)
 
 

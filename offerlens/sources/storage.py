@@ -56,17 +56,36 @@ def cut_lineage(df: DataFrame, job: str = "lineage") -> DataFrame:
     return write_table(df, new_run_dir(df.sparkSession, job))
 
 
+def _file(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _file(spark, path)
+    return bool(fs.exists(p))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; it gets its name when it is complete."""
+    (draft, fs), (target, _) = _file(spark, f"{path}.draft-{uuid.uuid4().hex}"), _file(spark, path)
+    stream = fs.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(draft, target):
+        raise OSError(f"cannot rename {draft} to {path}")
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders at ``path``, in order; none if it does not exist."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _file(spark, path)
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
 
 
 def complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to its end at ``path``."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -79,7 +98,7 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if not complete(spark, path):
         draft = f"{path}.draft-{uuid.uuid4().hex}"
         write_table(df, draft, partition_by)
-        source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(x) for x in (draft, path))
-        if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        (source, fs), (target, _) = _file(spark, draft), _file(spark, path)
+        if not fs.rename(source, target):
             raise OSError(f"cannot rename {draft} to {path}")
     return spark.read.parquet(path)

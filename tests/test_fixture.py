@@ -132,6 +132,33 @@ def test_holdout_split_sizes(spark, scratch_dir):
         assert max(train) < min(test)
 
 
+def test_details_of_the_best_offer(spark, fixture_dir):
+    from offerlens.plans import model
+
+    got = {r["request_id"]: tuple(r)[1:] for r in model.top_offer_details(spark, fixture_dir).collect()}
+    best = ("oB", "discount", 20, 6, 9.0)
+    # Difficulty 20 less a mean spend of 4 and 12, or less their median 7 for customers without a model.
+    assert got == {0: ("u1", *best, 16.0), 1: ("u2", *best, 8.0), 3: ("u4", *best, 13.0), 4: ("u1\t", *best, 13.0)}
+
+
+@pytest.mark.parametrize("n, end, seqs", [(3, "head", [0, 1, 2]), (7, "head", [*range(7)]), (2, "tail", [23, 24]), (99, "tail", [*range(25)]), (0, "head", [])])
+def test_first_and_last_events(spark, fixture_dir, n, end, seqs):
+    from offerlens.operators.events import head_tail
+    from offerlens.plans.context import Tables
+
+    rows = head_tail(Tables(spark, fixture_dir).log, n, end).collect()
+    assert [(r["position"], r["seq"], r["time"]) for r in rows] == [(i + 1, s, s) for i, s in enumerate(seqs)]
+
+
+def test_pivoted_yields(spark, fixture_dir):
+    from offerlens.plans import model
+
+    table = model.pivot_yield(spark, fixture_dir)
+    assert table.columns == ["user_id", "oA", "oB", "oC", "oD"]
+    want = {("u1", 6.0, 16.0, None, None), ("u2", None, 8.0, None, None), ("u3", 3.0, None, None, None), ("u9", None, None, None, None)}
+    assert {tuple(row) for row in table.collect()} == want
+
+
 def test_fit_quality_on_fixture(spark, fixture_dir):
     from offerlens.plans.context import Tables
     from offerlens.plans.model import fit
