@@ -4,7 +4,7 @@ Lines become numbers in the order of their hashes, and prefix doubling numbers
 runs of 2, 4, 8 ... lines: a run's number is the rank of its two halves among
 all such pairs.  That is a suffix array over lines, as deep as needed.  Runs
 with equal numbers form an interval of suffixes with a common prefix; its
-earliest member stays and later copies are deleted.  Lines that occur once drop
+earliest member stays whole and later copies are deleted.  Lines that occur once drop
 out before the first round.
 """
 
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlens.llm import texts
 from offerlens.sources.storage import cut_lineage
@@ -47,7 +48,8 @@ def _runs(words: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndarray,
 def delete_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """Delete the lines of every repeated run with at least ``min_words`` words, except in its earliest copy.
 
-    Order is that of doc_id and line.  Adds n_lines (lines that are not blank)
+    Order is that of doc_id and line.  A run that overlaps its own earliest copy is no
+    copy of its own, and lines that belong to the earliest copy of any run stay.  Adds n_lines (lines that are not blank)
     and n_removed to the columns of ``docs``, whose text loses the deleted
     lines; all else stays as it was, but for columns named like the keys that the
     work needs (``_doc_order``, ``_text_key``, ``_gone``), which are left out.  Null texts stay null, rows with a null
@@ -79,15 +81,17 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
         # A run of up to twice ``deep`` lines is named by the runs of ``deep`` lines at its start and at its end.
         here = runs.where((F.col("length") >= deep) & (F.col("length") < 2 * deep)).withColumn("line", F.col("first"))
         here = here.join(level, [*_DOC, "line"]).withColumn("line", F.col("first") + F.col("length") - deep).join(right, [*_DOC, "line"])
-        earliest = here.groupBy("length", "rank", "right").agg(F.min(F.struct("_doc_order", "first")).alias("e"), F.count("*").alias("n")).where("n > 1")
-        later = here.join(earliest, ["length", "rank", "right"]).where((F.col("_doc_order") > F.col("e._doc_order")) | (F.col("_doc_order") == F.col("e._doc_order")) & (F.col("first") > F.col("e.first")))
-        later = later.select(*_DOC, "first", "length")
-        found = later if found is None else found.union(later)
+        earliest = here.groupBy("length", "rank", "right").agg(F.min(F.struct(*_DOC, "first")).alias("e"), F.count("*").alias("n")).where("n > 1")
+        same = (F.col("_doc_order") == F.col("e._doc_order")) & (F.col("_text_key") == F.col("e._text_key"))
+        stays = same & (F.col("first") == F.col("e.first"))
+        repeated = here.join(earliest, ["length", "rank", "right"]).where(stays | ~same | (F.col("first") >= F.col("e.first") + F.col("length")))
+        repeated = repeated.select(*_DOC, "first", "length", stays.alias("stays"))
+        found = repeated if found is None else found.union(repeated)
         if 2 * deep <= longest:
             pairs = level.join(right.withColumn("line", F.col("line") - deep), [*_DOC, "line"]).withColumnRenamed("rank", "left")
             level = cut_lineage(_ranked(pairs, ["left", "right"]).select(*_DOC, "line", "rank"))
         deep *= 2
-    gone = found.groupBy(*_DOC).agg(F.collect_set(F.struct("first", "length")).alias("_gone"))
+    gone = found.groupBy(*_DOC).agg(F.collect_set(F.struct("first", "length", "stays")).alias("_gone"))
     counts = numbered.select(*_DOC, F.size("lines").cast("long").alias("n_lines")).join(gone, _DOC, "left")
     out = [*names, "n_lines", "n_removed"]
 
@@ -95,7 +99,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
         for part in texts.pieces(batches):
             new, removed = [], []
             for text, runs_of in zip(part.column("text").to_pylist(), part.column("_gone").to_pylist()):
-                drop = {i for r in runs_of or () for i in range(r["first"], r["first"] + r["length"])}
+                stay, drop = ({i for r in runs_of or () if r["stays"] == kind for i in range(r["first"], r["first"] + r["length"])} for kind in (True, False))
+                drop -= stay
                 if drop:
                     kept, i = [], -1
                     for line in text.split("\n"):
@@ -108,8 +113,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
             columns = {c: part.column(c) for c in out[:-1]} | {"text": pa.array(new, pa.string()), "n_removed": pa.array(removed, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keyed.select(*names).schema)
-    return keyed.join(counts, _DOC).mapInArrow(rebuild, schema + ", n_lines long, n_removed long")
+    schema = T.StructType([*keyed.select(*names).schema, T.StructField("n_lines", T.LongType()), T.StructField("n_removed", T.LongType())])
+    return keyed.join(counts, _DOC).mapInArrow(rebuild, schema)
 
 
 def delete_lines(spark, data_dir: str) -> DataFrame:

@@ -71,38 +71,40 @@ def bands(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def linked(region: np.ndarray, text: np.ndarray, ids: np.ndarray, least: float) -> np.ndarray:
-    """Label every text with the smallest id among those it reaches by links of similarity ``least`` or more.
+def linked(region: np.ndarray, text: np.ndarray, ids: np.ndarray, bands: np.ndarray, least: float) -> np.ndarray:
+    """Label every text with the smallest id among those it reaches by links.
 
-    Texts that are still unlabelled are compared with one labelled text after
-    another, those with the most common shingles first, so a group of copies
-    needs few comparisons.
+    Texts are linked if they share a band (``bands`` has a row per text) and have a
+    similarity of ``least`` or more.  A text is compared only with those that share a
+    band with it and have no label yet, those with the most common shingles first, so a
+    group of copies needs few comparisons.
     """
     n = len(ids)
     size, label = np.bincount(text, minlength=n), np.full(n, -1)
     keys, region = np.unique(region, return_inverse=True)
     common = np.bincount(text, np.bincount(region)[region], n) / np.maximum(size, 1)
     bounds, mark = np.searchsorted(text, np.arange(n + 1)), np.zeros(len(keys), bool)
+    order = np.argsort(bands, axis=None, kind="stable")
+    sharing, band = order // bands.shape[1], bands.ravel()[order]
     for seed in np.argsort(-common, kind="stable"):
         if label[seed] >= 0:
             continue
         label[seed], queue = seed, [seed]
         while queue:
             at = queue.pop()
-            if len(region) and len(text) > 2 * size[label < 0].sum():  # forget what is labelled already
-                stay = (label < 0)[text]
-                rest_region, rest_text = region[stay], text[stay]
-            else:
-                rest_region, rest_text = region, text
+            low, high = (np.searchsorted(band, bands[at], side) for side in ("left", "right"))
+            others = np.unique(sharing[texts.ragged(low, high - low)])
+            others = others[(label[others] < 0) & (size[others] > 0)]
+            if not len(others):
+                continue
             own = region[bounds[at] : bounds[at + 1]]
             mark[own] = True
-            both = np.bincount(rest_text[mark[rest_region]], minlength=n)
+            hits = mark[region[texts.ragged(bounds[others], size[others])]]
             mark[own] = False
-            near = np.flatnonzero((label < 0) & (size > 0) & (both >= least * (size + size[at] - both)))
+            both = np.bincount(np.repeat(np.arange(len(others)), size[others]), hits, len(others))
+            near = others[both >= least * (size[others] + size[at] - both)]
             label[near] = seed
             queue += near[np.argsort(common[near], kind="stable")].tolist()
-            if not (label < 0).any():
-                break
     lowest = np.full(n, np.iinfo(np.int64).max)
     np.minimum.at(lowest, label, ids)
     return lowest[label]
@@ -112,8 +114,8 @@ def group_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """doc_id, component_id (smallest doc_id of its group) and kept for every row.
 
     Rows with equal texts belong together.  Other texts are linked when the
-    weighted Jaccard similarity of their shingles is at least ``least``, and
-    groups follow the links.  Null texts and texts without words are linked with
+    weighted Jaccard similarity of their shingles is at least ``least`` and their
+    signatures share a band, which 99.7% of the pairs at 0.8 do; groups follow the links.  Null texts and texts without words are linked with
     nothing.  Of rows with the same doc_id all are kept or none.  Rows without
     a doc_id form no group and are kept.
     """
@@ -131,7 +133,7 @@ def group_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     copies = signed.select("doc_id", "_key").join(first, "_key").select(F.col("doc_id").alias("a"), F.col("id").alias("b")).distinct()
     own = signed.join(first.select("_key", F.col("id").alias("doc_id")), ["_key", "doc_id"]).dropDuplicates(["_key"])
 
-    # Texts that share a band are tied to the first of the band; what hangs together is then compared exactly.
+    # Texts that share a band are tied to the first of the band; what hangs together meets in one place.
     banded = own.select("_key", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("_key").alias("b"), F.max("_key").alias("c")).where("b < c").select("band", "b")
     loose = cut_lineage(components(banded.join(heads, "band").select(F.col("_key").alias("a"), "b")))
@@ -139,14 +141,17 @@ def group_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     dealt = loose.join(blocks, "component").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = dealt.select(F.col("id").alias("_key"), "component", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
-    members = solid.join(first.select("_key", F.col("id").alias("doc_id")), ["_key", "doc_id"]).join(dealt, "_key")
+    # Ids and bands come together first, so every text is shuffled once and only candidates go on to a comparison.
+    wanted = own.join(dealt, "_key").hint("merge")
+    members = solid.join(wanted, ["_key", "doc_id"]).dropDuplicates(["_key", "doc_id", "component", "x", "y"])
 
     def compare(block: pa.Table) -> pa.Table:
         ids = block.column("doc_id").to_numpy()
-        lowest = linked(*regions(*texts.buffer(block.column("text"))), ids, least)
+        shared = block.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        lowest = linked(*regions(*texts.buffer(block.column("text"))), ids, shared, least)
         return pa.table({"a": pa.array(ids), "b": pa.array(lowest)})
 
-    near = members.select("component", "x", "y", "doc_id", "text").groupBy("component", "x", "y").applyInArrow(compare, "a long, b long")
+    near = members.select("component", "x", "y", "doc_id", "bands", "text").groupBy("component", "x", "y").applyInArrow(compare, "a long, b long")
     groups = components(copies.union(near)).withColumnRenamed("id", "doc_id")
     group = F.coalesce("component", "doc_id")
     return docs.select("doc_id").join(groups, "doc_id", "left").select("doc_id", group.alias("component_id"), F.coalesce(group == F.col("doc_id"), F.lit(True)).alias("kept"))

@@ -84,8 +84,9 @@ def remove_repeats(docs: DataFrame, width: int = 50, keep_text: bool = False) ->
     summary = cut_lineage(docs.mapInArrow(describe, "doc_id long, _doc long, _key long, n_words long, sha string, text string, first array<int>, count array<int>, anchor array<long>, identity array<long>"))
     flat = summary.select(*_KEYS, F.inline(F.arrays_zip("first", "count", "anchor", "identity")))
     shared = flat.groupBy("anchor").agg(F.min("_doc").alias("lo"), F.max("_doc").alias("hi")).where("lo < hi").select("anchor")
-    found = cut_lineage(flat.join(shared, "anchor"))
-    texts_of = cut_lineage(docs.select(*_KEYS, "text").join(found.select(*_KEYS).distinct(), _KEYS))
+    # Repeated rows share their keys and go on as one.
+    found = cut_lineage(flat.join(shared, "anchor").dropDuplicates(["anchor", *_KEYS, "first"]))
+    texts_of = cut_lineage(docs.select(*_KEYS, "text").join(found.select(*_KEYS).distinct(), _KEYS).dropDuplicates(_KEYS))
 
     # One copy of each distinct span, from the first document that has it.
     copy = found.groupBy("anchor", "identity").agg(F.min(F.struct("_doc", "_key", "first", "count")).alias("s")).select("anchor", "identity", "s.*")
@@ -127,8 +128,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, keep_text: bool = False) ->
             out |= {"kept": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())}
             yield pa.RecordBatch.from_pydict(out | {"kept_text": pa.array([k.decode() for k in kept] if keep_text else [None] * len(kept), pa.string())})
 
-    # A repeated row has the keys of its twin, so results are made unique before they join.
-    removed = texts_of.join(cut, _KEYS).mapInArrow(remove, "_doc long, _key long, n_removed long, kept string, kept_text string").dropDuplicates(_KEYS)
+    removed = texts_of.join(cut, _KEYS).mapInArrow(remove, "_doc long, _key long, n_removed long, kept string, kept_text string")
     out = summary.join(removed, _KEYS, "left").select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"), F.coalesce("kept", "sha").alias("kept_sha256"), F.coalesce("kept_text", "text").alias("kept_text"))
     return out if keep_text else out.drop("kept_text")
 
