@@ -113,7 +113,7 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
             columns = {c: part.column(c) for c in out[:-1]} | {"text": pa.array(new, pa.string()), "n_removed": pa.array(removed, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = T.StructType([*keyed.select(*names).schema, T.StructField("n_lines", T.LongType()), T.StructField("n_removed", T.LongType())])
+    schema = T.StructType(list(keyed.select(*names).schema)).add("n_lines", "long").add("n_removed", "long")
     return keyed.join(counts, _DOC).mapInArrow(rebuild, schema)
 
 

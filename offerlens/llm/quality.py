@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from offerlens.llm import texts
@@ -114,8 +115,8 @@ def grade(docs: DataFrame, model: OrdinalModel, at_least: int | None = None, thr
             yield pa.RecordBatch.from_pydict(columns | {"expected_grade": pa.array(model.grades[0] + tails @ gaps, pa.float64()), "tail_probability": pa.array(tail), "kept": pa.array(tail >= threshold)})
 
     docs = docs.select(*names)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, schema + ", expected_grade double, tail_probability double, kept boolean")
+    schema = T.StructType(list(docs.schema))
+    return docs.mapInArrow(score, schema.add("expected_grade", "double").add("tail_probability", "double").add("kept", "boolean"))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
