@@ -19,29 +19,43 @@ from offerlens.llm.tokens import load_vocabulary
 from offerlens.sources.storage import cut_lineage
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all columns but the text in one, so that no name clashes with what a stage adds."""
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select("doc_id", "text", rest.alias("aside"))
+
+
+def bring_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents with their own ``columns`` again; ``n_chars`` follows the text."""
+    now = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return docs.select(*[now.get(c, F.col(f"aside.`{c}`")).alias(c) for c in columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the quality model finds good enough."""
-    model = fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return grade(docs, model).where("kept").select(*docs.columns)
+    model = fit_quality(docs.select("doc_id", "text"), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return bring_back(grade(set_aside(docs), model).where("kept"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete runs of lines that an earlier document has; documents of which nothing is left go."""
-    left = delete_repeated_lines(docs).where("n_removed = 0 or n_removed < n_lines")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = delete_repeated_lines(set_aside(docs)).where("n_removed = 0 or n_removed < n_lines")
+    return bring_back(left, docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of each repeated row."""
-    copies = group_near_copies(docs).where("not kept").select("doc_id").distinct()
-    single = docs.join(copies, "doc_id", "left_anti").withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"])
-    return single.select(*docs.columns)
+    copies = group_near_copies(docs.select("doc_id", "text")).where("not kept").select("doc_id").distinct()
+    single = set_aside(docs).join(copies, "doc_id", "left_anti").withColumn("text_key", F.xxhash64("text"))
+    return bring_back(single.dropDuplicates(["doc_id", "text_key"]), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item; those without a doc_id cannot be named and stay."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop the documents that hold a benchmark item, those without a doc_id too: a leak is named by its text."""
+    named = set_aside(docs).withColumn("text_key", F.xxhash64("text"))
+    leaks = find_leaks(named.select(F.col("text_key").alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    clean = named.join(leaks.select(F.col("doc_id").alias("text_key")).distinct(), "text_key", "left_anti")
+    return bring_back(clean, docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
