@@ -70,6 +70,13 @@ class Tables:
         """Observed yields of a slice of the prepared events, with mean spend from the whole log."""
         return yield_ops.yield_matrix(events, self.catalogue, self.spend)
 
+    def matrix_once(self) -> DataFrame:
+        """As ``matrix``, for jobs that read it once: neither it nor the spend statistics are written."""
+        return yield_ops.yield_matrix(self.events, self.catalogue, spend_ops.spend_stats(self.profiles, self.events))
+
+    def cells_once(self) -> DataFrame:
+        return yield_ops.observed_cells(self.matrix_once())
+
     @cached_property
     def matrix(self) -> DataFrame:
         """Observed yields of the whole log, materialised once per job (model users, offers and scores all read it)."""

@@ -50,7 +50,7 @@ def completion_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def yield_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed yield per (customer, offer) pair, written as the observed yield table."""
     t = Tables(spark, data_dir)
-    return write_table(t.matrix_of(t.events), new_run_dir(spark, "yield_matrix"))
+    return write_table(t.matrix_once(), new_run_dir(spark, "yield_matrix"))
 
 
 def matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def offer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     eligible = yield_ops.eligible_completions(t.events, t.catalogue).groupBy("offer_id").agg(
         F.count(F.lit(1)).alias("n_eligible")
     )
-    cells = t.cells.groupBy("offer_id").agg(F.count(F.lit(1)).alias("n_cells"), F.avg("yield").alias("mean_yield"))
+    cells = t.cells_once().groupBy("offer_id").agg(F.count(F.lit(1)).alias("n_cells"), F.avg("yield").alias("mean_yield"))
     cat = t.portfolio.select(F.col("id").alias("offer_id"), "offer_type")
     out = cat.join(counts, "offer_id", "left").join(eligible, "offer_id", "left").join(cells, "offer_id", "left")
     return out.select(
@@ -57,7 +57,7 @@ def segment_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = t.profiles.select(
         F.col("id").alias("user_id"), "gender", age_band(F.col("age")).alias("age_band"), income_band(F.col("income")).alias("income_band")
     )
-    joined = t.cells.join(seg, "user_id")
+    joined = t.cells_once().join(seg, "user_id")
     return joined.groupBy("gender", "age_band", "income_band").agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.count_distinct("user_id").alias("n_users"),
@@ -72,7 +72,7 @@ def channel_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     channels = t.portfolio.select(
         F.col("id").alias("offer_id"), F.explode(F.array_distinct(F.coalesce("channels", F.array()))).alias("channel")
     ).where(F.col("channel").isNotNull())
-    per_offer = t.cells.groupBy("offer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("yield").alias("s"))
+    per_offer = t.cells_once().groupBy("offer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("yield").alias("s"))
     joined = per_offer.join(F.broadcast(channels), "offer_id")
     return joined.groupBy("channel").agg(
         F.count(F.lit(1)).alias("n_offers"),
@@ -85,7 +85,7 @@ def offer_type_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of observed yield per offer type."""
     t = Tables(spark, data_dir)
     cat = t.portfolio.select(F.col("id").alias("offer_id"), "offer_type")
-    cells = t.cells.join(F.broadcast(cat), "offer_id")
+    cells = t.cells_once().join(F.broadcast(cat), "offer_id")
     stats = cells.groupBy("offer_type").agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.avg("yield").alias("mean_yield"),
@@ -103,7 +103,7 @@ def user_yield_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per modelled customer: observed offers, mean yield and the best observed offer."""
     t = Tables(spark, data_dir)
     # A user has at most one cell per offer, so each group is catalogue-sized.
-    cells = t.cells
+    cells = t.cells_once()
     agg = cells.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_offers"),
         F.avg("yield").alias("mean_yield"),
@@ -130,7 +130,7 @@ def user_yield_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def yield_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed yields in unit-wide bins."""
     t = Tables(spark, data_dir)
-    return t.cells.groupBy(F.floor("yield").cast("bigint").alias("bin_start")).agg(
+    return t.cells_once().groupBy(F.floor("yield").cast("bigint").alias("bin_start")).agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("offer_id").alias("n_offers"),
@@ -140,7 +140,7 @@ def yield_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer seen in the log: event counts, spend, active span and profile presence."""
     t = Tables(spark, data_dir)
-    e = t.events.where(F.col("person").isNotNull())
+    e = t.events_of().where(F.col("person").isNotNull())
     is_tx = F.col("event") == ev.TRANSACTION
     agg = e.groupBy(F.col("person").alias("user_id")).agg(
         F.sum(is_tx.cast("long")).alias("n_transactions"),

@@ -188,30 +188,30 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str, checkpoint_di
 def stream_offer_activity(spark: SparkSession, data_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
     """Daily receipts, views, completions and customers per offer, kept current.
 
-    Distinct customers cannot be merged from partial counts, so each batch
-    appends its offer events and recomputes the (day, offer) keys it touched.
+    Each event brings two marks: itself and its customer.  Marks that a day and offer
+    already have are dropped, and the others are counted, so a batch reads its
+    own events and the counts it changes, never the history.
     """
-    base = checkpoint_dir or new_run_dir(spark, "stream_offer_activity")
-    ckpt, table, log_table = f"{base}/checkpoint", f"{base}/table", f"{base}/events"
+    ckpt, table = _folders(spark, "stream_offer_activity", checkpoint_dir)
     names = [ev.RECEIVED, ev.VIEWED, ev.COMPLETED]
+    raw = _stream(spark, data_dir, "offer_transcript", "ingested_at").where(F.col("event").isin(*names))
     day = F.date_add(F.lit(CAMPAIGN_START[:10]).cast("date"), F.floor(F.col("time") / 24).cast("int"))
+    own = F.struct(F.col("event").alias("kind"), F.col("seq").cast("string").alias("mark"))
+    customer = F.struct(F.lit("customer").alias("kind"), F.col("person").alias("mark"))
+    marks = (
+        ev.parse_payload(raw)
+        .where((F.col("key") == "offer_id") & F.col("first_value").isNotNull())
+        .select(day.alias("day"), F.col("first_value").alias("offer_id"), F.inline(F.array(own, customer)))
+        .where("mark is not null")
+        .dropDuplicates(["day", "offer_id", "kind", "mark"])
+    )
+    columns = {ev.RECEIVED: "n_received", ev.VIEWED: "n_viewed", ev.COMPLETED: "n_completed", "customer": "n_customers"}
+    counts = marks.groupBy("day", "offer_id").agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in columns.items()])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("event").isin(*names) & (F.col("key") == "offer_id")).select(
-            "seq", "person", "event", F.col("first_value").alias("offer_id"), day.alias("day")
-        )
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_table)
-        keys = rows.select("day", "offer_id").distinct()
-        all_rows = spark.read.parquet(log_table).drop("batch_id").distinct().join(keys, ["day", "offer_id"], "left_semi")
-        agg = all_rows.groupBy("day", "offer_id").agg(
-            F.sum((F.col("event") == ev.RECEIVED).cast("long")).alias("n_received"),
-            F.sum((F.col("event") == ev.VIEWED).cast("long")).alias("n_viewed"),
-            F.sum((F.col("event") == ev.COMPLETED).cast("long")).alias("n_completed"),
-            F.count_distinct("person").alias("n_customers"),
-        )
-        agg.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table)
 
-    _run(_deduped_events(spark, data_dir).writeStream.option("checkpointLocation", ckpt).foreachBatch(upsert))
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(upsert))
     return latest_versions(spark.read.parquet(table), ["day", "offer_id"])
 
 

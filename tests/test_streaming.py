@@ -84,3 +84,21 @@ def test_files_in_reverse_order_lose_no_event(spark, small, scratch_dir):
     _same(jobs.stream_ingest_transcript(spark, folder), ingest.ingest_transcript(spark, small))
     _same(jobs.stream_spend_stats(spark, folder), cleaning.spend_stats(spark, small))
     _same(jobs.stream_hourly_event_counts(spark, folder), jobs.stream_hourly_event_counts(spark, small))
+
+
+def test_daily_offer_activity_equals_a_batch_count(spark, tmp_path):
+    """The sample log in three deliveries, the last of which repeats a part of the first."""
+    from offerlens.operators.events import prepare_events
+    from offerlens.sources import tables
+    from offerlens.streaming import jobs
+
+    log = tables.read_transcript(spark, os.path.join(data_root(), "sf0.001"))
+    for part in ("seq % 2 = 0", "seq % 2 = 1", "seq % 10 = 0"):
+        log.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "offer_transcript.parquet"))
+    want = (
+        prepare_events(log, "offer received", "offer viewed", "offer completed")
+        .where("key = 'offer_id' and first_value is not null")
+        .groupBy(F.expr("date_add(date'2026-01-05', cast(time div 24 as int))").alias("day"), F.col("first_value").alias("offer_id"))
+        .agg(*[F.count_if(F.col("event") == f"offer {kind}").alias(f"n_{kind}") for kind in ("received", "viewed", "completed")], F.count_distinct("person").alias("n_customers"))
+    )
+    _same(jobs.stream_offer_activity(spark, str(tmp_path)), want)
