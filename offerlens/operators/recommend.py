@@ -16,9 +16,10 @@ are a prefix of the ranking.
 from __future__ import annotations
 
 from statistics import NormalDist
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +62,25 @@ def route_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def plain_id(user_id: Column) -> Column:
+    """An id without Unicode white space at its ends, the letters A to Z in lower case."""
+    space = r"[\t-\r\x{85}\p{Z}]+"
+    return F.translate(F.regexp_replace(user_id, rf"\A{space}|{space}\z", ""), ascii_uppercase, ascii_lowercase)
+
+
+def match_plain_ids(requests: DataFrame, profile_ids: DataFrame) -> DataFrame:
+    """Requests whose id misses every profile as sent but meets some in its plain form.
+
+    Adds ``repaired_id`` (the smallest such profile id) and ``n_profiles``.  Ids that
+    are sent very often are looked up once.
+    """
+    known = profile_ids.select("user_id")
+    sent = requests.select("user_id").where(F.col("user_id").isNotNull()).distinct().join(known, "user_id", "left_anti")
+    plain = known.groupBy(plain_id(F.col("user_id")).alias("plain")).agg(F.min("user_id").alias("repaired_id"), F.count(F.lit(1)).alias("n_profiles"))
+    matches = sent.withColumn("plain", plain_id(F.col("user_id"))).where("plain != ''").join(plain, "plain").drop("plain")
+    return requests.join(matches, "user_id")
+
+
 def recommend(
     routed: DataFrame,
     user_scores: DataFrame,

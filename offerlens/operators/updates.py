@@ -62,3 +62,18 @@ def factor_shift(before: DataFrame, after: DataFrame) -> DataFrame:
             rows.append((offer, shift, shift / length if length > 0 else None))
     rows += [(offer, None, None) for offer in sorted(old.keys() ^ new.keys())]
     return before.sparkSession.createDataFrame(rows, "offer_id string, shift double, relative_shift double")
+
+
+def rank_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customer and offer pairs whose ``rank`` differs between two tables of recommendations, or that one of them lacks."""
+    old, new = (ranks.select("user_id", "offer_id", F.col("rank").alias(name)) for ranks, name in ((before, "rank_before"), (after, "rank_after")))
+    change = F.when(F.col("rank_before").isNull(), "added").when(F.col("rank_after").isNull(), "withdrawn").otherwise("moved")
+    pairs = old.join(new, ["user_id", "offer_id"], "full_outer").where("not rank_before <=> rank_after")
+    return pairs.select("user_id", "offer_id", change.alias("change"), "rank_before", "rank_after")
+
+
+def apply_changes(published: DataFrame, changes: DataFrame) -> DataFrame:
+    """``published`` ranks after :func:`rank_changes`; applying the same changes again alters nothing."""
+    rank = F.when(F.col("change").isNull(), F.col("rank")).otherwise(F.col("rank_after"))
+    pairs = published.select("user_id", "offer_id", "rank").join(changes, ["user_id", "offer_id"], "full_outer")
+    return pairs.select("user_id", "offer_id", rank.alias("rank")).where("rank is not null")

@@ -36,12 +36,12 @@ def checked_catalogue(portfolio: DataFrame) -> DataFrame:
 
 
 def eligible_completions(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Completions that count toward yield: ``seq``, ``user_id``, ``offer_id``, ``difficulty``.
+    """Completions that count toward yield: ``seq``, ``user_id``, ``offer_id``, ``difficulty``, ``time``.
 
     ``events`` is the prepared event table and ``catalogue`` the result of
     :func:`checked_catalogue`.
     """
-    completed = offer_events(events, COMPLETED).select("seq", "user_id", "offer_id")
+    completed = offer_events(events, COMPLETED)
     receipts = received_values(events)
     receivers = receipts.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     received_offers = (
@@ -52,7 +52,7 @@ def eligible_completions(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         .distinct()
     )
     eligible = completed.join(F.broadcast(received_offers), "offer_id").join(receivers, "user_id", "left_semi")
-    return eligible.select("seq", "user_id", "offer_id", "difficulty")
+    return eligible.select("seq", "user_id", "offer_id", "difficulty", "time")
 
 
 def completion_yield(eligible: DataFrame, spend: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.normal import profit_probability
 from offerlens.functions.time import utc_day
 from offerlens.operators import recommend as rec
-from offerlens.operators import scoring
+from offerlens.operators import scoring, timed_yields
 from offerlens.operators import yields as yield_ops
 from offerlens.operators.factorize import Config, train
 from offerlens.operators.ranking import exact_median
@@ -47,6 +47,12 @@ def completion_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return yield_ops.completion_yield(yield_ops.eligible_completions(t.events, t.catalogue), t.spend)
 
 
+def point_in_time_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield of each completion from only what the log held before it: training data free of later knowledge."""
+    t = Tables(spark, data_dir)
+    return write_table(timed_yields.point_in_time_yields(t.events, t.catalogue, t.profiles), new_run_dir(spark, "point_in_time_yields"))
+
+
 def yield_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed yield per (customer, offer) pair, written as the observed yield table."""
     t = Tables(spark, data_dir)
@@ -453,10 +459,13 @@ def recommend_all_customers(
     spark: SparkSession, data_dir: str, confidence: float = 0.7, model_dir: str | None = None
 ) -> DataFrame:
     """Every model user's profitable offers at a confidence, from the trained model."""
+    return recommend_profitable(_model(Tables(spark, data_dir), model_dir), confidence)
+
+
+def recommend_profitable(model: FittedModel, confidence: float) -> DataFrame:
+    """Every model user's profitable offers at a confidence, written as a table."""
     from offerlens.functions.normal import normal_quantile
 
-    t = Tables(spark, data_dir)
-    model = _model(t, model_dir)
     scores = model.user_scores()
     kept = scores.withColumn("scores", scoring.keep_profitable(F.col("scores"), F.col("sigma"), F.lit(normal_quantile(confidence))))
     out = scoring.explode_ranked(kept.select("user_id", "sigma", "scores"), keep=["user_id", "sigma"]).select(
@@ -466,7 +475,7 @@ def recommend_all_customers(
         F.col("score").alias("predicted_yield"),
         profit_probability(F.col("score"), F.col("sigma")).alias("probability"),
     )
-    return write_table(out, f"{new_run_dir(spark, 'recommend_all_customers')}/recommendations")
+    return write_table(out, f"{new_run_dir(out.sparkSession, 'recommend_all_customers')}/recommendations")
 
 
 def recommend_by_segment(

@@ -1,6 +1,6 @@
 """Reference SQL stating what several jobs return, for checking them in DuckDB.
 
-Each constant is plain SQL over the four input tables (registered as views
+Each constant is plain SQL over the input tables (registered as views
 under their names) and is named for what it computes.  The tests compare the
 Spark jobs with these statements on the sample data; they are a second,
 independent statement of the rules, not a code path of the jobs.
@@ -299,6 +299,43 @@ FROM offer_portfolio o CROSS JOIN (VALUES (true), (false)) i(in_profile)
 LEFT JOIN spans s ON s.offer_id = o.id AND s.in_profile = i.in_profile
 GROUP BY o.id, i.in_profile"""
 
+YIELD_BY_LAUNCH_SQL = PARSED_EVENTS_SQL + """, launches AS (
+    SELECT l.*, LEAD(start_hour) OVER (PARTITION BY offer_id ORDER BY start_hour) AS next_start
+    FROM offer_launches l WHERE NOT EXISTS (
+        SELECT 1 FROM offer_launches n WHERE n.offer_id = l.offer_id AND n.start_hour = l.start_hour AND n.launch_id > l.launch_id)
+), per_customer AS (
+    SELECT e.user_id, e.offer_id, l.launch_id, l.start_hour, COALESCE(l.difficulty, e.difficulty) AS difficulty, COUNT(*) AS n
+    FROM eligible e JOIN events v USING (seq)
+    LEFT JOIN launches l ON l.offer_id = e.offer_id AND v."time" >= l.start_hour AND v."time" < COALESCE(l.next_start, v."time" + 1)
+    GROUP BY ALL
+)
+SELECT offer_id, launch_id, start_hour, difficulty, CAST(SUM(n) AS BIGINT) AS n_completions,
+    COUNT(s.user_id) AS n_customers, AVG(difficulty - s.average_transaction) AS mean_yield
+FROM per_customer c LEFT JOIN spend s ON s.user_id = c.user_id GROUP BY ALL"""
+
+POINT_IN_TIME_YIELDS_SQL = PARSED_EVENTS_SQL + """, known AS (
+    SELECT c.seq, c.user_id, c.offer_id, o.difficulty FROM completed c JOIN offer_portfolio o ON o.id = c.offer_id
+    WHERE EXISTS (SELECT 1 FROM events r WHERE r.event = 'offer received' AND r.person = c.user_id AND r.seq < c.seq)
+      AND EXISTS (SELECT 1 FROM events r WHERE r.event = 'offer received' AND r.first_value = c.offer_id AND r.seq < c.seq)
+), history AS (
+    SELECT k.*, COUNT(tx.amount_units) AS n_transactions, COALESCE(AVG(tx.amount_units), 0) AS mean_spend
+    FROM known k LEFT JOIN tx ON tx.user_id = k.user_id AND tx.seq < k.seq GROUP BY ALL
+)
+SELECT h.seq, h.user_id, h.offer_id, h.n_transactions, CASE WHEN p.id IS NOT NULL THEN mean_spend END AS average_transaction,
+    CASE WHEN p.id IS NOT NULL THEN difficulty - mean_spend END AS yield
+FROM history h LEFT JOIN member_profiles p ON p.id = h.user_id"""
+
+_PLAIN_ID = r"translate(regexp_replace({x}, '^[\t-\r\x{{85}}\p{{Z}}]+|[\t-\r\x{{85}}\p{{Z}}]+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+REPAIR_REQUEST_IDS_SQL = PARSED_EVENTS_SQL + f""", plain AS (
+    SELECT {_PLAIN_ID.format(x="id")} AS plain, MIN(id) AS repaired_id FROM member_profiles GROUP BY 1 HAVING COUNT(*) = 1
+)
+SELECT r.request_id, r.user_id, p.repaired_id,
+    CASE WHEN COALESCE(r.confidence, 0.9) <= 0 OR COALESCE(r.confidence, 0.9) >= 1 THEN 'invalid'
+         WHEN p.repaired_id IN (SELECT user_id FROM model_users) THEN 'personal' ELSE 'cold_start' END AS strategy
+FROM rec_requests r JOIN plain p ON p.plain = {_PLAIN_ID.format(x="r.user_id")}
+WHERE p.plain <> '' AND r.user_id NOT IN (SELECT id FROM member_profiles)"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
@@ -339,4 +376,7 @@ def oracle_queries() -> dict[str, str]:
         "confidence_filter": confidence_filter_sql(),
         "receipt_outcomes": RECEIPT_OUTCOMES_SQL,
         "spend_around_offers": SPEND_AROUND_OFFERS_SQL,
+        "yield_by_launch": YIELD_BY_LAUNCH_SQL,
+        "point_in_time_yields": POINT_IN_TIME_YIELDS_SQL,
+        "repair_request_ids": REPAIR_REQUEST_IDS_SQL,
     }

@@ -14,10 +14,11 @@ from offerlens.functions.time import utc_day
 from offerlens.functions.bands import age_band, income_band
 from offerlens.functions.payload import truncate_toward_zero
 from offerlens.operators import events as ev
-from offerlens.operators import receipts
+from offerlens.operators import receipts, timed_yields
 from offerlens.operators import yields as yield_ops
 from offerlens.operators.ranking import exact_median
 from offerlens.plans.context import Tables
+from offerlens.sources import tables
 from offerlens.sources.storage import cut_lineage
 
 # Start of the campaign: event times are whole hours counted from here.
@@ -51,6 +52,13 @@ def offer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def yield_by_launch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed yield of each offer split by relaunch, judged by the terms at the time of each completion."""
+    t = Tables(spark, data_dir)
+    eligible = yield_ops.eligible_completions(t.events, t.catalogue)
+    return timed_yields.yield_by_launch(eligible, tables.read_launches(spark, data_dir), t.spend)
+
+
 def segment_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean observed yield by gender, age band and income band."""
     t = Tables(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Schemas and readers of the four raw inputs.
+"""Schemas and readers of the raw inputs.
 
 All readers take the folder that holds the tables and read them with a
 declared schema, so a drifting file never changes column types silently and no
@@ -54,8 +54,20 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+LAUNCH_SCHEMA = T.StructType(
+    [
+        T.StructField("launch_id", T.LongType()),
+        T.StructField("offer_id", T.StringType()),
+        T.StructField("start_hour", T.LongType()),
+        T.StructField("difficulty", T.LongType()),
+        T.StructField("reward", T.LongType()),
+        T.StructField("duration", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "offer_portfolio": PORTFOLIO_SCHEMA,
+    "offer_launches": LAUNCH_SCHEMA,
     "member_profiles": PROFILE_SCHEMA,
     "offer_transcript": TRANSCRIPT_SCHEMA,
     "rec_requests": REQUEST_SCHEMA,
@@ -67,7 +79,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the four inputs from ``data_dir`` with its declared schema."""
+    """Read one of the inputs from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -75,6 +87,10 @@ def read_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offer_portfolio")
 
 
+def read_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "offer_launches")
+
+
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "member_profiles")
 

@@ -21,10 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.functions.payload import truncate_toward_zero
 from offerlens.operators import events as ev
 from offerlens.operators import recommend as rec
-from offerlens.operators import spend as spend_ops
-from offerlens.operators import yields as yield_ops
 from offerlens.plans import ingest
 from offerlens.plans.context import Tables
 from offerlens.sources import tables
@@ -125,48 +124,56 @@ def stream_spend_stats(spark: SparkSession, data_dir: str, checkpoint_dir: str |
 
 
 def stream_yield_matrix(spark: SparkSession, data_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
-    """Maintain observed yields; each batch recomputes and upserts the cells it can change.
+    """Maintain observed yields; each batch merges the cells of the customers it mentions.
 
-    A batch can change the cells of the customers it mentions (new spend,
-    receipts or completions) and of everyone who completed an offer that the
-    batch shows being received for the first time.  The accumulated events
-    live in an append-only table next to the yields.
+    Spark keeps a running state per customer: mean spend, whether any offer was
+    received, and the catalogued offers completed.  Offers have a state of their own,
+    received or not, so an offer's first receipt changes one row and not the cells of
+    everyone who completed it.  No batch reads earlier events.
     """
-    base = checkpoint_dir or new_run_dir(spark, "stream_yield_matrix")
-    ckpt, table, log_table = f"{base}/checkpoint", f"{base}/table", f"{base}/events"
+    ckpt, table = _folders(spark, "stream_yield_matrix", checkpoint_dir)
     t = Tables(spark, data_dir)
-    catalogue = t.catalogue
-    profiles = t.profiles
+    known = t.profiles.select(F.col("id").alias("user_id"), F.lit(0.0).alias("no_spend"))
+    offers = t.catalogue.select(F.col("offer_id").alias("first_value"), F.lit(True).alias("catalogued"))
+
+    events = _deduped_events(spark, data_dir).join(F.broadcast(offers), "first_value", "left")
+    received = F.col("event") == ev.RECEIVED
+    completed = F.when((F.col("event") == ev.COMPLETED) & (F.col("key") == "offer_id") & F.col("catalogued"), F.col("first_value"))
+    units = F.when(F.col("event") == ev.TRANSACTION, truncate_toward_zero(F.col("amount")))
+    customer = F.struct(F.lit("customer").alias("side"), F.col("person").alias("id"), received.alias("received"), completed.alias("completed"), units.alias("units"))
+    offer = F.struct(F.lit("offer").alias("side"), F.when(received & F.col("catalogued"), F.col("first_value")).alias("id"), received.alias("received"))
+    offer = offer.withField("completed", F.lit(None).cast("string")).withField("units", F.lit(None).cast("bigint"))
+    state = (
+        events.select(F.inline(F.array(customer, offer)))
+        .where("id is not null and (received or completed is not null or units is not null)")
+        .groupBy("side", "id")
+        .agg(F.bool_or("received").alias("received"), F.collect_set("completed").alias("completed"), F.avg("units").alias("mean_spend"))
+    )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_table)
-        events = spark.read.parquet(log_table).drop("batch_id").distinct()
-        earlier = events.join(batch.select("seq"), "seq", "left_anti")
-        touched_users = batch.select(F.col("person").alias("user_id")).where(F.col("user_id").isNotNull())
-        new_offers = (
-            ev.received_values(batch).select(F.col("value").alias("offer_id")).where(F.col("offer_id").isNotNull()).distinct()
-            .join(ev.received_values(earlier).select(F.col("value").alias("offer_id")), "offer_id", "left_anti")
-        )
-        completers = ev.offer_events(events, ev.COMPLETED).join(F.broadcast(new_offers.join(catalogue.select("offer_id"), "offer_id")), "offer_id").select("user_id")
-        affected = touched_users.unionByName(completers).distinct()
-        spend = spend_ops.spend_stats(profiles.join(affected.withColumnRenamed("user_id", "id"), "id", "left_semi"), events)
-        cells = yield_ops.yield_matrix(events, catalogue, spend).join(affected, "user_id", "left_semi")
-        cells.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        customers = batch.where("side = 'customer' and received").select(F.col("id").alias("user_id"), F.explode("completed").alias("offer_id"), "mean_spend")
+        cells = customers.join(known, "user_id", "left").select("user_id", "offer_id", F.when(F.col("no_spend").isNotNull(), F.coalesce("mean_spend", "no_spend")).alias("mean_spend"))
+        seen = batch.where("side = 'offer'").select(F.col("id").alias("offer_id"))
+        changed = cells.unionByName(seen, allowMissingColumns=True)
+        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table)
 
-    _run(
-        _deduped_events(spark, data_dir).writeStream.outputMode("append").option("checkpointLocation", ckpt).foreachBatch(upsert)
-    )
-    return latest_versions(spark.read.parquet(table), ["user_id", "offer_id"])
+    _run(state.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(merge))
+    merged = spark.read.parquet(table)
+    eligible = merged.where("user_id is null").select("offer_id").distinct().join(t.catalogue, "offer_id")
+    cells = latest_versions(merged.where("user_id is not null"), ["user_id", "offer_id"])
+    return cells.join(F.broadcast(eligible), "offer_id").select("user_id", "offer_id", (F.col("difficulty") - F.col("mean_spend")).alias("yield"))
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
     """Events per hour of occurrence and name, with late arrivals counted apart.
 
-    An event is late when it arrives more than the lateness limit after its
-    hour ends.  Counts per hour and name stay small, so they are kept for good
-    and files may come in any order.
+    An event is late when it arrives more than the lateness limit after its hour
+    ends.  An hour's counts are published to the ``hours`` table of the run folder once
+    an arrival shows that the limit has passed, and again only if a late event changes them.
+    Until then they stay in the ``open`` table; the result shows both.
     """
     base = checkpoint_dir or new_run_dir(spark, "stream_hourly_event_counts")
+    keys = ["window_start", "event"]
     raw = _stream(spark, data_dir, "offer_transcript", "ingested_at")
     start = F.timestamp_add("HOUR", F.col("time"), F.lit(CAMPAIGN_START).cast("timestamp"))
     limit_end = F.timestamp_add("HOUR", F.lit(LATENESS_LIMIT_HOURS + 1), F.col("window_start"))
@@ -174,15 +181,24 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str, checkpoint_di
     counts = (
         raw.select("seq", start.alias("window_start"), "event", "ingested_at")
         .dropDuplicates(["seq"])
-        .groupBy("window_start", "event")
-        .agg(F.sum((~late).cast("long")).alias("n_events"), F.sum(late.cast("long")).alias("n_late"))
+        .groupBy(*keys)
+        .agg(F.sum((~late).cast("long")).alias("n_events"), F.sum(late.cast("long")).alias("n_late"), F.max("ingested_at").alias("last_arrival"))
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{base}/table")
-
-    _run(counts.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint").foreachBatch(upsert))
-    return latest_versions(spark.read.parquet(f"{base}/table"), ["window_start", "event"])
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{base}/open")
+        known, mine = spark.read.parquet(f"{base}/open"), F.col("batch_id") == batch_id
+        before, now = known.agg(F.max(F.when(~mine, F.col("last_arrival"))), F.max("last_arrival")).first()
+        # Hours whose limit passes with this batch, and hours published earlier that it changes.
+        passes_now = F.coalesce(limit_end >= F.lit(before).cast("timestamp"), F.lit(True))
+        due = known.where((limit_end < F.lit(now).cast("timestamp")) & (mine | passes_now)).drop("last_arrival")
+        latest_versions(due, keys).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{base}/hours")
+
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint").foreachBatch(publish))
+    hours = latest_versions(spark.read.parquet(f"{base}/hours"), keys)
+    still_open = latest_versions(spark.read.parquet(f"{base}/open"), keys).drop("last_arrival")
+    published = hours.select(F.col("window_start").alias("hour")).distinct()
+    return hours.unionByName(still_open.join(F.broadcast(published), F.col("window_start") == F.col("hour"), "left_anti"))
 
 
 def stream_offer_activity(spark: SparkSession, data_dir: str, checkpoint_dir: str | None = None) -> DataFrame:

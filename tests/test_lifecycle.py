@@ -178,3 +178,82 @@ def test_a_snapshot_reads_its_own_events(spark, folder):
     t = Tables(spark, folder)
     none = Snapshot(t, t.events.where("false"))
     assert none.cells.count() == 0 and none.spend.agg({"average_transaction": "max"}).first()[0] == 0
+
+
+RANKS = "user_id string, offer_id string, rank int"
+
+
+def test_changes_turn_earlier_recommendations_into_later_ones(spark):
+    before = spark.createDataFrame([("u", "a", 1), ("u", "b", 2), ("v", "a", 1), ("w", "c", 1)], RANKS)
+    after = spark.createDataFrame([("u", "b", 1), ("u", "a", 2), ("v", "a", 1), ("v", "b", 2)], RANKS)
+    changes = updates.rank_changes(before, after)
+    assert {tuple(row) for row in changes.collect()} == {
+        ("u", "a", "moved", 1, 2), ("u", "b", "moved", 2, 1), ("v", "b", "added", None, 2), ("w", "c", "withdrawn", 1, None)
+    }
+    updated = updates.apply_changes(before, changes)
+    for result in (updated, updates.apply_changes(updated, changes)):
+        assert {tuple(row) for row in result.collect()} == {tuple(row) for row in after.collect()}
+    assert updates.rank_changes(after, after).count() == 0
+
+
+def test_recommendation_changes_of_two_fits(spark, folder):
+    changes = lifecycle.recommendation_changes(spark, folder).collect()
+    assert changes and all((row["rank_before"] is None) == (row["change"] == "added") for row in changes)
+
+
+def test_calibration_equals_a_count_of_every_outcome(spark):
+    """Made-up customers: u's mean equals a difficulty (exactly one half), w has no spread and is left out."""
+    from collections import defaultdict
+    from statistics import NormalDist
+
+    from offerlens.operators import evaluate
+
+    users = {"u": (5.0, 2.0), "v": (12.5, 4.0), "w": (3.0, 0.0)}
+    offers = {"a": 5, "b": 5, "c": 10, "d": 0, "e": 40}
+    spending = [("u", x) for x in (1, 5, 9, 30)] + [("v", 10), ("v", 4), ("w", 1), ("stranger", 2), (None, 3), ("u", None)]
+    want = defaultdict(lambda: [set(), []])
+    for user, amount in spending:
+        mean, sigma = users.get(user, (0, 0))
+        for offer, difficulty in offers.items():
+            if sigma > 0 and amount is not None:
+                p = NormalDist().cdf((difficulty - mean) / sigma)
+                pairs, outcomes = want[min(int(10 * p), 9)]
+                pairs.add((user, offer))
+                outcomes.append((p, difficulty > amount))
+    got = evaluate.calibration(
+        spark.createDataFrame([(u, *v) for u, v in users.items()], "user_id string, average_transaction double, sigma double"),
+        spark.createDataFrame(list(offers.items()), "offer_id string, difficulty long"),
+        spark.createDataFrame(spending, "user_id string, amount_units long"),
+    )
+    rows = {row["band"]: row for row in got.collect()}
+    assert set(rows) == set(want) and 5 in rows
+    for band, (pairs, outcomes) in want.items():
+        row = rows[band]
+        assert (row["n_pairs"], row["n_outcomes"]) == (len(pairs), len(outcomes))
+        assert row["mean_probability"] == pytest.approx(np.mean([p for p, _ in outcomes]), abs=1e-6)
+        assert row["profit_share"] == pytest.approx(np.mean([won for _, won in outcomes]))
+
+
+def test_simple_predictors_by_hand(spark):
+    from offerlens.operators import evaluate
+
+    cells = spark.createDataFrame([("u", "a", 2.0), ("u", "b", 4.0), ("v", "a", 6.0)], CELLS)
+    outcomes = spark.createDataFrame([("v", "b", 5.0), ("u", "a", 3.0), ("new", "a", 9.0), ("u", "unseen", 9.0)], CELLS)
+    spend = spark.createDataFrame([("u", 3.0), ("v", 1.0), ("new", 0.0)], "user_id string, average_transaction double")
+    catalogue = spark.createDataFrame([("a", 5), ("b", 7), ("unseen", 9)], "offer_id string, difficulty long")
+    users = spark.createDataFrame([("u", [1.0]), ("v", [2.0])], FACTORS.format("user_id"))
+    offers = spark.createDataFrame([("a", [2.0]), ("b", [3.0])], FACTORS.format("offer_id"))
+    got = {tuple(row) for row in evaluate.predictor_errors(outcomes, cells, spend, catalogue, users, offers).collect()}
+    # Predictions for (v, b) and (u, a), whose outcomes are 5 and 3.
+    predictions = {"factorization": (6, 2), "overall_mean": (4, 4), "customer_mean": (6, 3), "offer_mean": (4, 4), "spend_rule": (6, 2)}
+    assert got == {(name, 2, ((x - 5) ** 2 + (y - 3) ** 2) / 2, (x - 5 + y - 3) / 2) for name, (x, y) in predictions.items()}
+    none = evaluate.predictor_errors(outcomes.where("false"), cells, spend, catalogue, users, offers).collect()
+    assert len(none) == 5 and all(tuple(row)[1:] == (0, None, None) for row in none)
+
+
+def test_factorization_is_compared_on_the_sample(spark, folder):
+    from offerlens.plans import evaluation
+
+    rows = evaluation.compare_predictors(spark, folder).collect()
+    assert len(rows) == 5 and len({row["n_cells"] for row in rows}) == 1 and all(math.isfinite(row["mse"]) for row in rows)
+    assert evaluation.calibrate_confidence(spark, folder).count() > 0

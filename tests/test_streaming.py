@@ -102,3 +102,45 @@ def test_daily_offer_activity_equals_a_batch_count(spark, tmp_path):
         .agg(*[F.count_if(F.col("event") == f"offer {kind}").alias(f"n_{kind}") for kind in ("received", "viewed", "completed")], F.count_distinct("person").alias("n_customers"))
     )
     _same(jobs.stream_offer_activity(spark, str(tmp_path)), want)
+
+
+def _deliver(log, folder, *parts):
+    """The parts of a log as files of one table, written one after the other."""
+    for part in parts:
+        log.where(part).coalesce(1).write.mode("append").parquet(f"{folder}/offer_transcript.parquet")
+
+
+def test_yields_follow_later_receipts_and_spending(spark, small, tmp_path):
+    """Completions come first, then transactions, then the receipts that make them count."""
+    import shutil
+
+    from offerlens.plans import model
+    from offerlens.sources import tables
+    from offerlens.streaming import jobs
+
+    for name in ("member_profiles", "offer_portfolio"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), tmp_path)
+    first, second = "event = 'offer completed'", "event = 'transaction'"
+    _deliver(tables.read_transcript(spark, small), tmp_path, first, second, f"not coalesce({first} or {second}, false)")
+    _same(jobs.stream_yield_matrix(spark, str(tmp_path)), model.yield_matrix(spark, small))
+
+
+def test_hours_are_published_when_their_limit_passes(spark, tmp_path):
+    """A made-up log: hour 0 is published by the first arrival after hour 73, and again by a late event."""
+    from offerlens.streaming import jobs
+
+    rows = [(1, 0, 0), (2, 0, 73), (3, 1, 73), (4, 80, 80), (4, 80, 80), (6, 0, 90), (7, 90, 90)]
+    log = spark.createDataFrame(rows, "seq long, time long, arrived int").selectExpr(
+        "seq", "'u' as person", "'offer viewed' as event", "'{}' as value", "time",
+        "timestamp'2026-01-05 00:00:00Z' + make_interval(0, 0, 0, 0, arrived) as ingested_at", "seq div 2 as part",
+    )
+    table = str(tmp_path / "offer_transcript.parquet")
+    run, seen = str(tmp_path / "run"), []
+    for part in range(4):
+        log.where(f"part = {part}").drop("part").coalesce(1).write.mode("append").parquet(table)
+        got = jobs.stream_hourly_event_counts(spark, str(tmp_path), checkpoint_dir=run)
+        hour = F.expr("timestampdiff(HOUR, timestamp'2026-01-05 00:00:00Z', window_start)")
+        published = spark.read.parquet(f"{run}/hours").select(hour, "n_events", "n_late").collect()
+        seen.append(sorted(tuple(row) for row in published))
+    assert seen == [[], [], [(0, 2, 0), (1, 1, 0)], [(0, 2, 0), (0, 2, 1), (1, 1, 0)]]
+    assert sorted(tuple(row) for row in got.select(hour, "n_events", "n_late").collect()) == [(0, 2, 1), (1, 1, 0), (80, 1, 0), (90, 1, 0)]
