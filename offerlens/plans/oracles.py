@@ -336,6 +336,23 @@ SELECT r.request_id, r.user_id, p.repaired_id,
 FROM rec_requests r JOIN plain p ON p.plain = {_PLAIN_ID.format(x="r.user_id")}
 WHERE p.plain <> '' AND r.user_id NOT IN (SELECT id FROM member_profiles)"""
 
+STORE_LOG_BY_DAY_SQL = """
+SELECT DATE '1970-01-01' + CAST(epoch_us(ingested_at) // 86400000000 AS INTEGER) AS delivery_day,
+    DATE '2026-01-05' + CAST("time" // 24 AS INTEGER) AS day, COUNT(*) AS n_added,
+    CAST(SUM(COUNT(*)) OVER (PARTITION BY day ORDER BY delivery_day) AS BIGINT) AS n_stored
+FROM (SELECT DISTINCT seq, "time", ingested_at FROM offer_transcript) GROUP BY 1, 2"""
+
+EXPIRY_REMINDERS_SQL = _RECEIPTS_SQL + """, due AS (
+    SELECT r.*, epoch_us(e.ingested_at) AS arrived,
+        epoch_us(TIMESTAMPTZ '2026-01-05 00:00:00+00') + CAST((r.received_hour + r.open_hours - 24) * 3600000000 AS BIGINT) AS due_us
+    FROM receipts r JOIN events e USING (seq)
+)
+SELECT seq, user_id, offer_id, make_timestamptz(due_us) AS due_at FROM due d
+WHERE arrived < due_us AND due_us <= (SELECT MAX(epoch_us(ingested_at)) FROM offer_transcript)
+  AND NOT EXISTS (
+    SELECT 1 FROM events c WHERE c.event = 'offer completed' AND c.key = 'offer_id' AND c.person = d.user_id AND c.first_value = d.offer_id
+      AND c."time" BETWEEN d.received_hour AND d.received_hour + d.open_hours AND epoch_us(c.ingested_at) < due_us)"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL of its result."""
@@ -379,4 +396,6 @@ def oracle_queries() -> dict[str, str]:
         "yield_by_launch": YIELD_BY_LAUNCH_SQL,
         "point_in_time_yields": POINT_IN_TIME_YIELDS_SQL,
         "repair_request_ids": REPAIR_REQUEST_IDS_SQL,
+        "store_log_by_day": STORE_LOG_BY_DAY_SQL,
+        "stream_expiry_reminders": EXPIRY_REMINDERS_SQL,
     }

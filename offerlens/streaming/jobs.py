@@ -65,13 +65,23 @@ def _run(writer) -> None:
         raise query.exception()
 
 
-def _deduped_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_stream(rows: DataFrame, job: str, checkpoint_dir: str | None) -> DataFrame:
+    """Run a stream whose rows never change into a table of files, and read that table."""
+    ckpt, table = _folders(rows.sparkSession, job, checkpoint_dir)
+    _run(rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ckpt).option("path", table))
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
+def deduped_events(spark: SparkSession, data_dir: str, arrival_clock: bool = False) -> DataFrame:
     """Parsed events of the log stream with redeliveries dropped across batches.
 
     Every ``seq`` seen is remembered, because files may come in any order and
-    an event that comes late must not be lost.
+    an event that comes late must not be lost.  With ``arrival_clock`` the latest
+    arrival is the stream's watermark, for jobs that wait for a moment to pass.
     """
     raw = _stream(spark, data_dir, "offer_transcript", "ingested_at")
+    if arrival_clock:
+        raw = raw.withWatermark("ingested_at", "0 seconds")
     parsed = ev.parse_payload(raw.select("seq", "person", "event", "value", "time", "ingested_at"))
     return parsed.dropDuplicates(["seq"]).select(*ev.PREPARED_COLUMNS)
 
@@ -86,7 +96,7 @@ def latest_versions(table: DataFrame, keys: list[str]) -> DataFrame:
 def stream_ingest_transcript(spark: SparkSession, data_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
     """Validate events as they arrive into accepted and quarantined partitions."""
     ckpt, table = _folders(spark, "stream_ingest_transcript", checkpoint_dir)
-    validated = ingest.validate(_deduped_events(spark, data_dir)).withColumn(
+    validated = ingest.validate(deduped_events(spark, data_dir)).withColumn(
         "status", F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("quarantine"))
     )
     _run(
@@ -102,7 +112,7 @@ def stream_ingest_transcript(spark: SparkSession, data_dir: str, checkpoint_dir:
 def stream_spend_stats(spark: SparkSession, data_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
     """Keep per-customer spend statistics current; changed customers are upserted."""
     ckpt, table = _folders(spark, "stream_spend_stats", checkpoint_dir)
-    tx = ev.transactions(_deduped_events(spark, data_dir))
+    tx = ev.transactions(deduped_events(spark, data_dir))
     running = tx.groupBy("user_id").agg(
         F.count("amount_units").alias("n_transactions"),
         F.avg("amount_units").alias("average_transaction"),
@@ -136,7 +146,7 @@ def stream_yield_matrix(spark: SparkSession, data_dir: str, checkpoint_dir: str
     known = t.profiles.select(F.col("id").alias("user_id"), F.lit(0.0).alias("no_spend"))
     offers = t.catalogue.select(F.col("offer_id").alias("first_value"), F.lit(True).alias("catalogued"))
 
-    events = _deduped_events(spark, data_dir).join(F.broadcast(offers), "first_value", "left")
+    events = deduped_events(spark, data_dir).join(F.broadcast(offers), "first_value", "left")
     received = F.col("event") == ev.RECEIVED
     completed = F.when((F.col("event") == ev.COMPLETED) & (F.col("key") == "offer_id") & F.col("catalogued"), F.col("first_value"))
     units = F.when(F.col("event") == ev.TRANSACTION, truncate_toward_zero(F.col("amount")))

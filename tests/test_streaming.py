@@ -144,3 +144,38 @@ def test_hours_are_published_when_their_limit_passes(spark, tmp_path):
         seen.append(sorted(tuple(row) for row in published))
     assert seen == [[], [], [(0, 2, 0), (1, 1, 0)], [(0, 2, 0), (0, 2, 1), (1, 1, 0)]]
     assert sorted(tuple(row) for row in got.select(hour, "n_events", "n_late").collect()) == [(0, 2, 1), (1, 1, 0), (80, 1, 0), (90, 1, 0)]
+
+
+def test_reminders_are_issued_while_events_arrive(spark, small, tmp_path):
+    """The log in four deliveries, each read by a restarted query: early reminders do not wait for the end."""
+    import shutil
+
+    from offerlens.sources import tables
+    from offerlens.streaming import reminders
+
+    shutil.copy(os.path.join(small, "offer_portfolio.parquet"), tmp_path)
+    shutil.copy(os.path.join(small, "member_profiles.parquet"), tmp_path)
+    log, run, counts = tables.read_transcript(spark, small), str(tmp_path / "run"), []
+    for week in range(4):
+        arrived = F.floor(F.expr("timestampdiff(DAY, timestamp'2026-01-05 00:00:00Z', ingested_at)") / 8)
+        log.where(F.least(arrived, F.lit(3)) == week).coalesce(1).write.mode("append").parquet(str(tmp_path / "offer_transcript.parquet"))
+        got = reminders.stream_expiry_reminders(spark, str(tmp_path), checkpoint_dir=run)
+        counts.append(got.count())
+    assert 0 < counts[0] < counts[1] < counts[2] < counts[3]
+    _same(got, reminders.stream_expiry_reminders(spark, small))
+
+
+def test_a_stored_delivery_is_taken_once(spark, small, tmp_path):
+    from offerlens.plans import ingest
+    from offerlens.sources import tables
+
+    store, log = str(tmp_path / "store"), tables.read_transcript(spark, small)
+    for day in ("2026-01-06", "2026-01-05", "2026-01-06"):
+        ingest.store_delivery(log, store, day)
+    before = {path: os.path.getmtime(path) for path in map(str, (tmp_path / "store").rglob("*.parquet"))}
+    counts = ingest.store_log_by_day(spark, small, store=store)
+    assert before and all(os.path.getmtime(path) == written for path, written in before.items())
+    _same(ingest.store_log_by_day(spark, small, store=store), counts)
+    stored = spark.read.option("basePath", store).parquet(*ingest.stored_deliveries(spark, store).values())
+    _same(stored.drop("day", "delivery_day"), log.distinct())
+    assert counts.agg(F.sum("n_added")).first()[0] == stored.count()
