@@ -180,7 +180,7 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str, checkpoint_di
     An event is late when it arrives more than the lateness limit after its hour
     ends.  An hour's counts are published to the ``hours`` table of the run folder once
     an arrival shows that the limit has passed, and again only if a late event changes them.
-    Until then they stay in the ``open`` table; the result shows both.
+    The ``open`` table has the running counts of every hour, which are the result.
     """
     base = checkpoint_dir or new_run_dir(spark, "stream_hourly_event_counts")
     keys = ["window_start", "event"]
@@ -205,10 +205,7 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str, checkpoint_di
         latest_versions(due, keys).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{base}/hours")
 
     _run(counts.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint").foreachBatch(publish))
-    hours = latest_versions(spark.read.parquet(f"{base}/hours"), keys)
-    still_open = latest_versions(spark.read.parquet(f"{base}/open"), keys).drop("last_arrival")
-    published = hours.select(F.col("window_start").alias("hour")).distinct()
-    return hours.unionByName(still_open.join(F.broadcast(published), F.col("window_start") == F.col("hour"), "left_anti"))
+    return latest_versions(spark.read.parquet(f"{base}/open").drop("last_arrival"), keys)
 
 
 def stream_offer_activity(spark: SparkSession, data_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
