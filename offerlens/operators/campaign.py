@@ -11,8 +11,10 @@ Only prices, counts and a bounded number of customers who swap reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from offerlens.sources.storage import cut_lineage
 # How far the total may stay below the bound, as a share of it.
 GAP = 0.005
 # Softness of a customer's choice while prices are sought, as shares of the mean best score, and passes for each.
-SOFTNESS, PASSES = (0.1, 0.02), 12
+SOFTNESS, PASSES = (0.1, 0.02, 0.004), 25
 # About how many customers are looked at for a round of swaps; at least one per current and wanted offer.
 SWAPPERS = 100_000
 
@@ -35,12 +37,25 @@ def _profits(prices: np.ndarray) -> Column:
 
 def _demand(users: DataFrame, prices: np.ndarray, softness: float) -> np.ndarray:
     """How many customers want each offer, if one that leaves a little less is wanted a little less."""
-    best = users.select("options", _profits(prices).alias("profits")).withColumn("top", F.greatest(F.lit(0.0), F.array_max("profits")))
-    weighed = best.select("options", F.transform("profits", lambda p: F.exp((p - F.col("top")) / softness)).alias("weights"), F.exp(-F.col("top") / softness).alias("none"))
-    whole = F.aggregate("weights", F.col("none"), lambda a, w: a + w)
-    shares = weighed.select(F.inline(F.arrays_zip(F.col("options.place").alias("place"), F.transform("weights", lambda w: w / whole).alias("share"))))
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(len(prices))
+        for batch in batches:
+            lists = batch.column("options")
+            size, rows = lists.value_lengths().to_numpy(), lists.flatten()
+            if not len(size):
+                continue
+            place, begin = rows.field("place").to_numpy(), np.cumsum(size) - size
+            profit = rows.field("score").to_numpy() - prices[place]
+            top = np.maximum(0.0, np.maximum.reduceat(profit, begin))
+            weight = np.exp((profit - np.repeat(top, size)) / softness)
+            whole = np.add.reduceat(weight, begin) + np.exp(-top / softness)
+            wanted += np.bincount(place, weight / np.repeat(whole, size), len(prices))
+        yield pa.RecordBatch.from_pydict({"place": np.arange(len(prices), dtype=np.int32), "share": wanted})
+
+    shares = users.select("options").mapInArrow(share, "place int, share double")
     demand = np.zeros(len(prices))
-    for place, share in shares.toDF("place", "share").groupBy("place").agg(F.sum("share")).collect():
+    for place, share in shares.groupBy("place").agg(F.sum("share")).collect():
         demand[place] = share
     return demand
 
