@@ -179,3 +179,24 @@ def test_a_stored_delivery_is_taken_once(spark, small, tmp_path):
     stored = spark.read.option("basePath", store).parquet(*ingest.stored_deliveries(spark, store).values())
     _same(stored.drop("day", "delivery_day"), log.distinct())
     assert counts.agg(F.sum("n_added")).first()[0] == stored.count()
+
+
+def test_a_backlog_of_small_files_takes_one_batch(spark, small, tmp_path):
+    from offerlens.plans import ingest
+    from offerlens.sources import tables
+    from offerlens.streaming import jobs
+
+    _deliver(tables.read_transcript(spark, small), tmp_path, *(f"seq % 5 = {part}" for part in range(5)))
+    got = jobs.stream_ingest_transcript(spark, str(tmp_path), checkpoint_dir=str(tmp_path / "run"))
+    _same(got, ingest.ingest_transcript(spark, small))
+    assert [name for name in os.listdir(tmp_path / "run/checkpoint/commits") if name.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", None) is None
+
+
+def test_reminders_are_judged_in_few_groups(spark, small):
+    """Many customers share a group; each still gets the reminders of its own receipts."""
+    from offerlens.streaming import reminders
+
+    got = reminders.stream_expiry_reminders(spark, small)
+    assert got.count() == got.select("seq").distinct().count() > 0
+    assert reminders.STATE_SCHEMA.count("user_id") == 2
