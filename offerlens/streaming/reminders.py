@@ -14,37 +14,44 @@ from offerlens.plans.context import Tables
 from offerlens.streaming.jobs import CAMPAIGN_START, append_stream, deduped_events
 
 REMINDER_SCHEMA = "seq long, user_id string, offer_id string, due_at timestamp"
-# Receipts that wait for their reminder, and per hour with completions the first arrival of one.
-STATE_SCHEMA = "receipts array<struct<seq: long, hour: long, closes: double, due: long>>, completed array<struct<hour: long, arrived: long>>"
+# Customers and offers are dealt over this many groups, each of which is judged as a whole.
+GROUPS = 1024
+# Receipts that wait for their reminder, and the first arrival of a completion per customer, offer and hour.
+RECEIPTS = {"seq": "long", "user_id": "string", "offer_id": "string", "time": "long", "closes": "double", "due": "long"}
+COMPLETIONS = {"user_id": "string", "offer_id": "string", "time": "long", "due": "long", "arrived": "long"}
+STATE_SCHEMA = ", ".join(
+    f"{name} array<struct<{', '.join(f'{c}: {kind}' for c, kind in columns.items())}>>"
+    for name, columns in (("receipts", RECEIPTS), ("completed", COMPLETIONS))
+)
 
 
-def remind(key: tuple[str, str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Reminders of one customer and offer that have fallen due; moments are microseconds since 1970.
+def remind(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Reminders of one group of customers and offers that have fallen due; moments are microseconds since 1970.
 
     The watermark is the latest arrival of earlier batches, so every completion that
-    arrived before a due moment is known when that moment has passed.
+    arrived before a due moment is known when that moment has passed.  A completion is
+    forgotten once a receipt of its own hour would be due, since no waiting one can need it.
     """
-    receipts, completed = ([tuple(row) for row in part] for part in state.get) if state.exists else ([], [])
-    arrivals = dict(completed)
+    receipts, completed = (
+        [pd.DataFrame([tuple(row) for row in part], columns=list(columns))]
+        for part, columns in zip(state.get if state.exists else ([], []), (RECEIPTS, COMPLETIONS))
+    )
     for batch in batches:
-        for row in batch.itertuples():
-            if row.event == ev.COMPLETED:
-                arrivals[row.time] = min(row.arrived, arrivals.get(row.time, row.arrived))
-            elif row.arrived < row.due:
-                receipts.append((row.seq, row.time, row.closes, int(row.due)))
+        done = batch["event"] == ev.COMPLETED
+        receipts.append(batch.loc[~done & (batch["arrived"] < batch["due"]), list(RECEIPTS)])
+        completed.append(batch.loc[done, list(COMPLETIONS)])
+    receipts, completed = (pd.concat([part for part in parts if len(part)] or parts[:1]) for parts in (receipts, completed))
+    completed = completed.groupby(["user_id", "offer_id", "time", "due"], as_index=False)["arrived"].min()
     now = state.getCurrentWatermarkMs() * 1000
-    due = [r for r in receipts if r[3] <= now]
-    waiting = [r for r in receipts if r[3] > now]
-    issued = [
-        (seq, *key, pd.Timestamp(moment, unit="us"))
-        for seq, hour, closes, moment in due
-        if not any(hour <= h <= closes and arrived < moment for h, arrived in arrivals.items())
-    ]
-    state.update((waiting, sorted(arrivals.items())))
-    if waiting:
+    due, waiting = receipts[receipts["due"] <= now], receipts[receipts["due"] > now]
+    met = due.merge(completed.drop(columns="due"), on=["user_id", "offer_id"], suffixes=("", "_done"))
+    met = met[(met["time"] <= met["time_done"]) & (met["time_done"] <= met["closes"]) & (met["arrived"] < met["due"])]
+    issued = due[~due["seq"].isin(met["seq"])]
+    state.update(tuple(list(part.itertuples(index=False, name=None)) for part in (waiting, completed[completed["due"] > now])))
+    if len(waiting):
         # A timer goes off once the watermark is past it, so one millisecond earlier means "at the due moment".
-        state.setTimeoutTimestamp(min(r[3] for r in waiting) // 1000 - 1)
-    yield pd.DataFrame(issued, columns=["seq", "user_id", "offer_id", "due_at"])
+        state.setTimeoutTimestamp(int(waiting["due"].min()) // 1000 - 1)
+    yield pd.DataFrame({c: issued[c] for c in ("seq", "user_id", "offer_id")} | {"due_at": pd.to_datetime(issued["due"].astype("int64"), unit="us")})
 
 
 def stream_expiry_reminders(spark: SparkSession, data_dir: str, checkpoint_dir: str | None = None, hours_before: int = 24) -> DataFrame:
@@ -68,7 +75,8 @@ def stream_expiry_reminders(spark: SparkSession, data_dir: str, checkpoint_dir:
             (start + ((closes - hours_before) * 3_600_000_000).cast("long")).alias("due"),
         )
     )
-    reminders = events.groupBy("user_id", "offer_id").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("user_id", "offer_id"), F.lit(GROUPS))
+    reminders = events.withColumn("group", group).groupBy("group").applyInPandasWithState(
         remind, REMINDER_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return append_stream(reminders, "stream_expiry_reminders", checkpoint_dir)
