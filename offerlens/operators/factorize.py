@@ -73,6 +73,9 @@ ROUND_SCHEMA = T.StructType(
 
 STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
 
+# Blocks that one task trains at a time; bounds its memory.
+BLOCKS_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class Config:
@@ -183,52 +186,56 @@ def sgd_schedule(users: np.ndarray, offers: np.ndarray, y: np.ndarray, n_offers:
 
 
 def _sgd_epoch(users, offers, y, p, q, rate, schedule=None) -> None:
-    """One sequential pass over the cells, run level by level."""
+    """One sequential pass over the cells, run level by level; ``rate`` is a number or one per user."""
     if schedule is None:
         schedule = sgd_schedule(users, offers, y, q.shape[0])
-    two_rate = 2.0 * rate
+    two_rate = np.broadcast_to(2.0 * np.asarray(rate), len(p))
     with np.errstate(all="ignore"):
         for u, o, yl in schedule:
             pu = p[u]
             qo = q[o]
-            g = ((yl - (pu * qo).sum(axis=1)) * two_rate)[:, None]
+            g = ((yl - (pu * qo).sum(axis=1)) * two_rate[u])[:, None]
             pu += g * qo
             qo += g * pu
             p[u] = pu
             q[o] = qo
 
 
-def solve_users(users, offers, y, p, q, reg, chunk_users=256) -> None:
+def solve_users(users, offers, y, p, q, reg, chunk_values=1 << 20) -> None:
     """Least-squares user factors given the offer factors.
 
-    Cells are in user order, so each chunk of users owns a contiguous run of
-    cells and memory stays bounded by the chunk.
+    Cells are in user order.  Users with equally many cells are solved together, and a
+    user with fewer cells than features by a system of the size of their cells, which
+    has the same solution.
     """
     k = q.shape[1]
-    n_users = p.shape[0]
-    starts = np.searchsorted(users, np.arange(n_users + 1))
-    eye = reg * np.eye(k)[None, :, :]
-    for u0 in range(0, n_users, chunk_users):
-        u1 = min(n_users, u0 + chunk_users)
-        c0, c1 = starts[u0], starts[u1]
-        local = users[c0:c1] - u0
-        qo = q[offers[c0:c1]]
-        ata = np.zeros((u1 - u0, k, k))
-        atb = np.zeros((u1 - u0, k))
-        np.add.at(ata, local, np.einsum("ni,nj->nij", qo, qo))
-        np.add.at(atb, local, qo * y[c0:c1, None])
-        p[u0:u1] = np.linalg.solve(ata + eye, atb[:, :, None])[:, :, 0]
-
-
-def _offer_normal_equations(users, offers, y, p, n_offers, chunk=4096):
+    starts = np.searchsorted(users, np.arange(p.shape[0] + 1))
+    counts = np.diff(starts)
+    p[counts == 0] = 0.0
+    for n in np.unique(counts[counts > 0]):
+        alike = np.flatnonzero(counts == n)
+        step = max(1, chunk_values // (n * max(n, k)))
+        for some in np.split(alike, range(step, len(alike), step)):
+            at = starts[some][:, None] + np.arange(n)
+            qo, target = q[offers[at]], y[at][:, :, None]
+            qt = qo.transpose(0, 2, 1)
+            if n < k:
+                p[some] = (qt @ np.linalg.solve(qo @ qt + reg * np.eye(n), target))[:, :, 0]
+            else:
+                p[some] = np.linalg.solve(qt @ qo + reg * np.eye(k), qt @ target)[:, :, 0]
+
+
+def _offer_normal_equations(users, offers, y, p, n_offers):
     k = p.shape[1]
     ata = np.zeros((n_offers, k, k))
     atb = np.zeros((n_offers, k))
-    for s in range(0, len(y), chunk):
-        pu = p[users[s : s + chunk]]
-        oo = offers[s : s + chunk]
-        np.add.at(ata, oo, np.einsum("ni,nj->nij", pu, pu))
-        np.add.at(atb, oo, pu * y[s : s + chunk, None])
+    order = np.argsort(offers, kind="stable")
+    bounds = np.searchsorted(offers[order], np.arange(n_offers + 1))
+    for o in range(n_offers):
+        mine = order[bounds[o] : bounds[o + 1]]
+        pu = p[users[mine]]
+        ata[o] = pu.T @ pu
+        atb[o] = pu.T @ y[mine]
     return ata, atb
 
 
@@ -242,70 +249,111 @@ def solve_offers(ata: np.ndarray, atb: np.ndarray, q_old: np.ndarray, reg: float
     return q
 
 
+def _start_factors(row, cfg: Config, known: dict) -> np.ndarray:
+    """User factors a block starts from; configurations of one seed and size share the hashed ones in ``known``."""
+    if row.user_factors is not None and len(row.user_factors):
+        return np.asarray(row.user_factors, dtype=np.float64).reshape(-1, cfg.k)
+    key = (cfg.seed, cfg.k, int(row.block))
+    if key not in known:
+        known[key] = hashed_matrix(cfg.seed, "user", list(row.user_ids), cfg.k)
+    return known[key]
+
+
+def _train_blocks(rows: list, offer_q: dict[int, np.ndarray], configs: dict[int, Config], local_epochs: int) -> list[dict]:
+    """One round of blocks of equal solver and number of features.
+
+    Blocks share no user, and each has its own copy of the offer factors, so their
+    cells are updated together and every block still runs its own sequential pass.
+    """
+    cfgs, known = [configs[int(row.config)] for row in rows], {}
+    als, m = cfgs[0].solver == "als", len(offer_q[int(rows[0].config)])
+    starts = [_start_factors(row, cfg, known) for row, cfg in zip(rows, cfgs)]
+    first_user = np.cumsum([0] + [len(start) for start in starts])
+    first_cell = np.cumsum([0] + [len(row.cell_yield) for row in rows])
+    p, q = np.concatenate(starts), np.concatenate([offer_q[int(row.config)] for row in rows])
+    users = np.concatenate([np.asarray(row.cell_user, dtype=np.int64) + u for row, u in zip(rows, first_user)])
+    offers = np.concatenate([np.asarray(row.cell_offer, dtype=np.int64) + m * i for i, row in enumerate(rows)])
+    y = np.concatenate([np.asarray(row.cell_yield, dtype=np.float64) for row in rows])
+    parts = [(slice(*first_user[i : i + 2]), slice(*first_cell[i : i + 2]), slice(m * i, m * i + m)) for i in range(len(rows))]
+
+    def losses() -> list[float]:
+        return [_sse(users[c], offers[c], y[c], p, q) for _, c, _ in parts]
+
+    q0, sse_start, sse_local = q.copy(), losses(), [[] for _ in rows]
+    diverged = [not math.isfinite(loss) for loss in sse_start]
+    sums: dict[int, list[np.ndarray]] = {}
+    if not als and local_epochs:
+        schedule = sgd_schedule(users, offers, y, len(q))
+        rate = np.repeat([cfg.rate for cfg in cfgs], np.diff(first_user))
+    for _ in range(local_epochs):
+        if all(diverged):
+            break
+        with np.errstate(all="ignore"):
+            if not als:
+                _sgd_epoch(users, offers, y, p, q, rate, schedule)
+            for i, (u, c, o) in enumerate(parts if als else []):
+                if not diverged[i]:
+                    mine, theirs = users[c] - u.start, offers[c] - o.start
+                    solve_users(mine, theirs, y[c], p[u], q[o], cfgs[i].reg)
+                    sums.setdefault(int(rows[i].config), []).append(_offer_normal_equations(mine, theirs, y[c], p[u], m))
+        for i, loss in enumerate(losses()):
+            sse_local[i].append(loss)
+            diverged[i] = diverged[i] or not (math.isfinite(loss) and np.isfinite(p[parts[i][0]]).all() and np.isfinite(q[parts[i][2]]).all())
+    cells_of = np.bincount(offers, minlength=len(q))[:, None]
+    with np.errstate(all="ignore"):
+        delta = (q - q0) * cells_of
+    out, seen = [], set()
+    for i, (row, (u, c, o)) in enumerate(zip(rows, parts)):
+        config = int(row.config)
+        done = {"config": config, "block": int(row.block), "diverged": diverged[i], "n_cells": c.stop - c.start, "sse_start": sse_start[i], "sse_local": sse_local[i]}
+        if local_epochs:
+            done |= {name: getattr(row, name) for name in ("user_ids", "cell_user", "cell_offer", "cell_yield")} | {"user_factors": p[u].ravel()}
+        if config not in seen:  # A configuration's first block carries the sums of all its blocks here.
+            seen.add(config)
+            done["offer_delta"] = sum(delta[parts[j][2]] for j, other in enumerate(rows) if int(other.config) == config).ravel()
+            if config in sums:
+                done["offer_ata"], done["offer_atb"] = (sum(part).ravel() for part in zip(*sums[config]))
+        out.append(done)
+    return out
+
+
 def _round_function(offer_q: dict[int, np.ndarray], configs: dict[int, Config], local_epochs: int):
-    """The per-block work of one round, run on the executors."""
+    """The work of one round, run on the executors; without epochs it only measures the loss."""
 
     def run(batches):
         for pdf in batches:
+            alike: dict[tuple, list] = {}
             out = []
             for row in pdf.itertuples(index=False):
                 cfg = configs[int(row.config)]
-                q0 = offer_q[int(row.config)]
-                q = q0.copy()
-                m, k = q.shape
-                users = np.asarray(row.cell_user, dtype=np.int64)
-                offers = np.asarray(row.cell_offer, dtype=np.int64)
-                y = np.asarray(row.cell_yield, dtype=np.float64)
-                user_ids = list(row.user_ids)
-                if row.user_factors is None or len(row.user_factors) == 0:
-                    p = hashed_matrix(cfg.seed, "user", user_ids, k)
+                if row.diverged:
+                    out.append(row._asdict() | {"n_cells": len(row.cell_yield), "sse_start": math.nan, "sse_local": []})
                 else:
-                    p = np.asarray(row.user_factors, dtype=np.float64).reshape(len(user_ids), k).copy()
-                diverged = bool(row.diverged)
-                sse_start = _sse(users, offers, y, p, q)
-                sse_local = []
-                ata_out = None
-                atb_out = None
-                if not diverged and not math.isfinite(sse_start):
-                    diverged = True
-                cells_of = np.bincount(offers, minlength=m)
-                schedule = sgd_schedule(users, offers, y, m) if cfg.solver == "sgd" and local_epochs > 0 else None
-                for _ in range(local_epochs):
-                    if diverged:
-                        break
-                    if cfg.solver == "sgd":
-                        _sgd_epoch(users, offers, y, p, q, cfg.rate, schedule)
-                    else:
-                        with np.errstate(all="ignore"):
-                            solve_users(users, offers, y, p, q, cfg.reg)
-                            ata_out, atb_out = _offer_normal_equations(users, offers, y, p, m)
-                    s = _sse(users, offers, y, p, q)
-                    sse_local.append(s)
-                    if not (math.isfinite(s) and np.isfinite(p).all() and np.isfinite(q).all()):
-                        diverged = True
-                out.append(
-                    {
-                        "config": int(row.config),
-                        "block": int(row.block),
-                        "user_ids": user_ids,
-                        "cell_user": row.cell_user,
-                        "cell_offer": row.cell_offer,
-                        "cell_yield": row.cell_yield,
-                        "user_factors": p.ravel().tolist(),
-                        "diverged": diverged,
-                        "n_cells": int(len(y)),
-                        "sse_start": sse_start,
-                        "sse_local": sse_local,
-                        "offer_delta": ((q - q0) * cells_of[:, None]).ravel().tolist(),
-                        "offer_ata": None if ata_out is None else ata_out.ravel().tolist(),
-                        "offer_atb": None if atb_out is None else atb_out.ravel().tolist(),
-                    }
-                )
-            yield pd.DataFrame(out, columns=[f.name for f in ROUND_SCHEMA.fields])
+                    alike.setdefault((cfg.solver, cfg.k), []).append(row)
+            for rows in alike.values():
+                for i in range(0, len(rows), BLOCKS_PER_TASK):
+                    out += _train_blocks(rows[i : i + BLOCKS_PER_TASK], offer_q, configs, local_epochs)
+            columns = {f.name: pd.Series([row.get(f.name) for row in out], dtype=object) for f in ROUND_SCHEMA.fields}
+            yield pd.DataFrame(columns)
 
     return run
 
 
+def _deal(state: DataFrame, configs: dict[int, Config], n_blocks: int) -> DataFrame:
+    """The blocks dealt evenly over the tasks, those of equal number of features side by side."""
+    n_rows = n_blocks * len(configs)
+    per_task = min(BLOCKS_PER_TASK, math.ceil(n_rows / state.sparkSession.sparkContext.defaultParallelism))
+    first, step, before = [], [], 0
+    for k in sorted({cfg.k for cfg in configs.values()}):
+        same = sorted(c for c, cfg in configs.items() if cfg.k == k)
+        for i, c in enumerate(same):
+            first += [F.lit(c), F.lit(before * n_blocks + i)]
+            step += [F.lit(c), F.lit(len(same))]
+        before += len(same)
+    number = F.element_at(F.create_map(*first), F.col("config")) + F.col("block") * F.element_at(F.create_map(*step), F.col("config"))
+    return state.repartitionById(math.ceil(n_rows / per_task), F.floor(number / per_task).cast("int"))
+
+
 _BLOCK_SCHEMA = T.StructType([f for f in STATE_SCHEMA.fields if f.name != "config"])
 
 
@@ -388,7 +436,6 @@ def train(
     offer_cells = np.array([r["n"] for r in offer_rows], dtype=np.float64)[:, None]
     if n_blocks is None:
         n_blocks = max(1, math.ceil(offer_cells.sum() / cells_per_block))
-    tasks = n_blocks * len(configs)
     als = any(cfg.solver == "als" for cfg in configs.values())
     stops = sorted(set(stop_at or []))
     last = saved_epoch(spark, state_dir, configs)
@@ -402,8 +449,8 @@ def train(
     state = result.state
     while epoch < epochs:
         local = 1 if als else min([average_every, epochs - epoch, *(e - epoch for e in stops if e > epoch)])
-        # One block a partition: reading a small table would put them all into one task.
-        out = state.repartition(tasks).mapInPandas(_round_function(offer_q, configs, local), ROUND_SCHEMA)
+        # Reading a small table would put all blocks into one task.
+        out = _deal(state, configs, n_blocks).mapInPandas(_round_function(offer_q, configs, local), ROUND_SCHEMA)
         save = f"{state_dir}/epoch={epoch + local:06d}/{uuid.uuid4().hex}"
         out.write.parquet(f"{save}/state")
         out = spark.read.schema(ROUND_SCHEMA).parquet(f"{save}/state")
@@ -430,7 +477,7 @@ def train(
         storage.write_text(spark, f"{save}/progress.json", json.dumps(progress))
         if on_epoch is not None and epoch in stops:
             on_epoch(TrainResult(state, offer_ids, dict(offer_q), history, diverged_at, configs, n_blocks), epoch)
-    final = _summarise(state.repartition(tasks).mapInPandas(_round_function(offer_q, configs, 0), ROUND_SCHEMA), configs, len(offer_ids), False)
+    final = _summarise(_deal(state, configs, n_blocks).mapInPandas(_round_function(offer_q, configs, 0), ROUND_SCHEMA), configs, len(offer_ids), False)
     for c in configs:
         if diverged_at[c] is None and c in final:
             history[c][epochs] = float(final[c]["sse_start"][0])

@@ -182,3 +182,50 @@ def test_hashed_factors_agree_between_spark_and_python(spark):
     want = hashed_matrix(0, "user", ["abc", "u1"], 3)
     assert np.allclose(got["abc"], want[0]) and np.allclose(got["u1"], want[1])
     assert all(0 <= v < 1 for v in got["abc"])
+
+
+def _blocks(n_blocks, k, n_offers, configs=(0,)):
+    """Made-up blocks of 30 users with one to ``n_offers`` cells each."""
+    import pandas as pd
+
+    rng, rows = np.random.default_rng(3), []
+    for block in range(n_blocks):
+        pairs = sorted({(int(rng.integers(30)), int(rng.integers(n_offers))) for _ in range(90)} | {(u, 0) for u in range(30)})
+        users, offers = (np.array(part, dtype=np.int32) for part in zip(*pairs))
+        row = {"block": block, "user_ids": [f"{block}-{u}" for u in range(30)], "cell_user": users, "cell_offer": offers}
+        row |= {"cell_yield": rng.normal(size=len(pairs)), "user_factors": None, "diverged": False}
+        rows += [{"config": c} | row for c in configs]
+    return pd.DataFrame(rows)
+
+
+@pytest.mark.parametrize("solver", ["sgd", "als"])
+def test_blocks_trained_together_equal_blocks_trained_alone_and_are_summed_once(solver):
+    from offerlens.operators.factorize import Config, _round_function, hashed_matrix
+
+    configs = {c: Config(k=4, rate=rate, solver=solver) for c, rate in enumerate((0.001, 0.01))}
+    q = {c: hashed_matrix(0, "offer", [f"o{i}" for i in range(6)], 4) for c in configs}
+    run, blocks = _round_function(q, configs, 3 if solver == "sgd" else 1), _blocks(5, 4, 6, configs)
+    (together,) = run(iter([blocks]))
+    alone = [next(run(iter([blocks.iloc[[i]]]))).iloc[0] for i in range(len(blocks))]
+    together = together.set_index(["config", "block"])
+    for row in alone:
+        np.testing.assert_allclose(together.loc[(row["config"], row["block"]), "user_factors"], row["user_factors"], rtol=1e-9)
+        np.testing.assert_allclose(together.loc[(row["config"], row["block"]), "sse_local"], row["sse_local"], rtol=1e-9)
+    for name in ["offer_delta"] if solver == "sgd" else ["offer_ata", "offer_atb"]:
+        for c in configs:
+            sums = together.loc[c, name].dropna()
+            assert len(sums) == 1
+            np.testing.assert_allclose(sums.iloc[0], sum(row[name] for row in alone if row["config"] == c), rtol=1e-9, atol=1e-12)
+
+
+def test_user_factors_are_the_ridge_solution_for_few_and_many_cells():
+    from offerlens.operators.factorize import solve_users
+
+    rng = np.random.default_rng(5)
+    q, counts = rng.normal(size=(9, 4)), [0, 1, 3, 4, 9, 1]
+    users = np.repeat(np.arange(6), counts)
+    offers, y, p = np.concatenate([np.arange(n) for n in counts]), rng.normal(size=sum(counts)), np.ones((6, 4))
+    solve_users(users, offers, y, p, q, 0.01)
+    for u in range(6):
+        own = q[offers[users == u]]
+        np.testing.assert_allclose(p[u], np.linalg.solve(own.T @ own + 0.01 * np.eye(4), own.T @ y[users == u]), rtol=1e-8, atol=1e-12)
