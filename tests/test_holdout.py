@@ -47,3 +47,16 @@ def test_event_names_are_filtered_at_the_scan(spark, tmp_path):
     assert [(r["seq"], r["amount"]) for r in events.collect()] == [(1, 2.5)]
     plan = events._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(event), EqualTo(event,transaction)]" in plan
+
+
+def test_error_figures_need_no_unobserved_pairs(spark):
+    """Two configurations; customer c has no training cell and offer z none that is common."""
+    users, offers = spark.createDataFrame([("a",), ("b",)], "user_id string"), spark.createDataFrame([("x",), ("y",)], "offer_id string")
+    test = spark.createDataFrame([("a", "x", 3.0), ("b", "z", 1.0), ("c", "x", 2.0), ("b", "y", -1.0)], "user_id string, offer_id string, yield double")
+    p = spark.createDataFrame([(c, u, [float(c), v]) for c in (0, 1) for u, v in (("a", 1.0), ("b", 2.0))], "config int, user_id string, factors array<double>")
+    q = spark.createDataFrame([(c, o, [1.0, v]) for c in (0, 1) for o, v in (("x", 1.0), ("y", 0.5), ("z", 2.0))], "config int, offer_id string, factors array<double>")
+    want = evaluate.error_figures(evaluate.residuals(p, q, test, users, offers, ["config"]), ["config"])
+    got = evaluate.observed_figures(p, q, test, users, offers, ["config"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    one = [p.where("config = 1").drop("config"), q.where("config = 1").drop("config"), test, users, offers]
+    assert evaluate.observed_figures(*one).collect() == evaluate.error_figures(evaluate.residuals(*one)).collect()
