@@ -193,10 +193,38 @@ def test_a_backlog_of_small_files_takes_one_batch(spark, small, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", None) is None
 
 
-def test_reminders_are_judged_in_few_groups(spark, small):
-    """Many customers share a group; each still gets the reminders of its own receipts."""
-    from offerlens.streaming import reminders
+class _Memory:
+    """State of one group, kept in memory."""
+
+    exists, get, timer = False, None, None
+
+    def __init__(self, now_hour):
+        self.now_hour = now_hour
+
+    def getCurrentWatermarkMs(self):
+        return self.now_hour * 3_600_000
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, moment):
+        self.timer = moment
+
+
+def test_customers_of_one_group_get_their_own_reminders():
+    """Made-up receipts of two customers: one completes in time, and what is no longer needed is forgotten."""
+    import pandas as pd
+
+    from offerlens.streaming.reminders import remind
 
-    got = reminders.stream_expiry_reminders(spark, small)
-    assert got.count() == got.select("seq").distinct().count() > 0
-    assert reminders.STATE_SCHEMA.count("user_id") == 2
+    hour = 3_600_000_000
+    rows = [(1, "a", "offer received", 0), (2, "b", "offer received", 0), (3, "a", "offer completed", 5), (4, "b", "offer received", 30)]
+    batch = pd.DataFrame(rows, columns=["seq", "user_id", "event", "time"])
+    batch = batch.assign(offer_id="x", closes=batch["time"] + 48.0, arrived=batch["time"] * hour, due=(batch["time"] + 24) * hour)
+    state = _Memory(0)
+    assert len(next(remind((7,), iter([batch]), state))) == 0 and state.timer == 24 * 3_600_000 - 1
+    state.now_hour = 30
+    issued = next(remind((7,), iter([]), state))
+    assert issued[["seq", "user_id"]].values.tolist() == [[2, "b"]] and issued["due_at"].tolist() == [pd.Timestamp("1970-01-02")]
+    waiting, completed = state.get
+    assert [row[0] for row in waiting] == [4] and completed == []
