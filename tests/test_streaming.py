@@ -193,6 +193,23 @@ def test_a_backlog_of_small_files_takes_one_batch(spark, small, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", None) is None
 
 
+def test_state_stores_have_room_for_whole_write_buffers(spark, small, scratch_dir):
+    """Two steps with 200 stores each on three executors: their write buffers fit in half of the memory, as RocksDB needs."""
+    from offerlens.streaming import jobs
+
+    names = ("maxMemoryUsageMB", "writeBufferSizeMB", "trackTotalNumberOfRows")
+    seen = []
+
+    def look(batch, batch_id):
+        batch.count()
+        seen.append([batch.sparkSession.conf.get(f"spark.sql.streaming.stateStore.rocksdb.{name}", None) for name in names])
+
+    events = jobs.deduped_events(spark, small)
+    jobs._run(spark, events.writeStream.option("checkpointLocation", os.path.join(scratch_dir, "room")).foreachBatch(look))
+    memory, buffer, counted = seen[0]
+    assert 2 * 200 / 3 * int(buffer) <= int(memory) / 2 and counted == "false"
+
+
 class _Memory:
     """State of one group, kept in memory."""
 
