@@ -4,7 +4,7 @@ The observed cells are split into blocks by a hash of the user id; a block
 holds whole users, and since a user has at most one cell per offer, block
 sizes are bounded by the cell budget per block however skewed the log is.
 Each block is one row of a state table (its users, its cells and its user
-factors), so training is a narrow ``mapInPandas`` over the state: no shuffle
+factors), so training is a narrow ``mapInArrow`` over the state: no shuffle
 and no join.  Offer factors are bounded by the catalogue; they travel with
 the task closure, and one small Spark aggregation brings the blocks' versions
 together.
@@ -39,6 +39,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -339,10 +340,30 @@ def _round_function(offer_q: dict[int, np.ndarray], configs: dict[int, Config],
     return run
 
 
+_SUMS = {"n_cells": pa.int64(), "sse_start": pa.float64()} | dict.fromkeys(("sse_local", "offer_delta", "offer_ata", "offer_atb"), pa.list_(pa.float64()))
+
+
+def _run_round(state: DataFrame, offer_q: dict[int, np.ndarray], configs: dict[int, Config], n_blocks: int, local_epochs: int) -> DataFrame:
+    """One round of all blocks; Arrow hands each array over whole, where ``mapInPandas`` would convert value by value."""
+    train_blocks = _round_function(offer_q, configs, local_epochs)
+
+    def run(batches):
+        for batch in batches:
+            schema = pa.schema([*batch.schema, *(pa.field(name, kind) for name, kind in _SUMS.items())])
+            for out in train_blocks(iter([batch.to_pandas()])):
+                yield pa.RecordBatch.from_pandas(out, schema, preserve_index=False)
+
+    # Reading a small table would put all blocks into one task.
+    return _deal(state, configs, n_blocks).mapInArrow(run, ROUND_SCHEMA)
+
+
 def _deal(state: DataFrame, configs: dict[int, Config], n_blocks: int) -> DataFrame:
-    """The blocks dealt evenly over the tasks, those of equal number of features side by side."""
-    n_rows = n_blocks * len(configs)
-    per_task = min(BLOCKS_PER_TASK, math.ceil(n_rows / state.sparkSession.sparkContext.defaultParallelism))
+    """The blocks dealt evenly over the tasks, those of equal number of features side by side.
+
+    All cores are busy to the end: there are as many tasks as cores, or a multiple.
+    """
+    n_rows, cores = n_blocks * len(configs), state.sparkSession.sparkContext.defaultParallelism
+    per_task = math.ceil(n_rows / (cores * math.ceil(n_rows / (cores * BLOCKS_PER_TASK))))
     first, step, before = [], [], 0
     for k in sorted({cfg.k for cfg in configs.values()}):
         same = sorted(c for c, cfg in configs.items() if cfg.k == k)
@@ -449,8 +470,7 @@ def train(
     state = result.state
     while epoch < epochs:
         local = 1 if als else min([average_every, epochs - epoch, *(e - epoch for e in stops if e > epoch)])
-        # Reading a small table would put all blocks into one task.
-        out = _deal(state, configs, n_blocks).mapInPandas(_round_function(offer_q, configs, local), ROUND_SCHEMA)
+        out = _run_round(state, offer_q, configs, n_blocks, local)
         save = f"{state_dir}/epoch={epoch + local:06d}/{uuid.uuid4().hex}"
         out.write.parquet(f"{save}/state")
         out = spark.read.schema(ROUND_SCHEMA).parquet(f"{save}/state")
@@ -477,7 +497,7 @@ def train(
         storage.write_text(spark, f"{save}/progress.json", json.dumps(progress))
         if on_epoch is not None and epoch in stops:
             on_epoch(TrainResult(state, offer_ids, dict(offer_q), history, diverged_at, configs, n_blocks), epoch)
-    final = _summarise(_deal(state, configs, n_blocks).mapInPandas(_round_function(offer_q, configs, 0), ROUND_SCHEMA), configs, len(offer_ids), False)
+    final = _summarise(_run_round(state, offer_q, configs, n_blocks, 0), configs, len(offer_ids), False)
     for c in configs:
         if diverged_at[c] is None and c in final:
             history[c][epochs] = float(final[c]["sse_start"][0])

@@ -229,3 +229,23 @@ def test_user_factors_are_the_ridge_solution_for_few_and_many_cells():
     for u in range(6):
         own = q[offers[users == u]]
         np.testing.assert_allclose(p[u], np.linalg.solve(own.T @ own + 0.01 * np.eye(4), own.T @ y[users == u]), rtol=1e-8, atol=1e-12)
+
+
+def test_blocks_keep_all_cores_busy(spark):
+    """One block more than the cores can train in one go is dealt over two full turns."""
+    from offerlens.operators.factorize import BLOCKS_PER_TASK, Config, _deal
+
+    cores = spark.sparkContext.defaultParallelism
+    n_blocks = cores * BLOCKS_PER_TASK + 1
+    state = spark.range(n_blocks).selectExpr("0 as config", "cast(id as int) as block")
+    sizes = [len(part) for part in _deal(state, {0: Config()}, n_blocks).rdd.glom().collect()]
+    assert len(sizes) == 2 * cores and sum(sizes) == n_blocks and max(sizes) <= BLOCKS_PER_TASK
+
+
+def test_scores_rank_offers_best_first_and_ties_by_id(spark):
+    from offerlens.operators.scoring import factor_scores
+
+    users = spark.createDataFrame([("u", [1.0, 2.0]), ("v", [-1.0, 0.0])], "user_id string, factors array<double>")
+    offers = spark.createDataFrame([("c", [1.0, 1.0]), ("a", [3.0, 0.0]), ("b", [0.0, 2.0])], "offer_id string, factors array<double>")
+    got = {row["user_id"]: [tuple(s) for s in row["scores"]] for row in factor_scores(users, offers).collect()}
+    assert got == {"u": [("b", 4.0), ("a", 3.0), ("c", 3.0)], "v": [("b", 0.0), ("c", -1.0), ("a", -3.0)]}
