@@ -32,6 +32,22 @@ def test_first_entry(spark, value, key, first, is_number):
     assert row["is_number"] is is_number
 
 
+def test_plain_payloads_need_no_json_reader_and_read_the_same(spark):
+    """Each payload reads as its copy with a leading space, which is not plain; the odd ones are made up."""
+    from pyspark.sql import functions as F
+
+    from offerlens.functions.payload import PLAIN_PATTERN
+    from offerlens.operators.events import parse_payload
+
+    plain = ['{"amount": 3.10}', '{"offer id": "ab"}', '{"offer_id": "ab", "reward": 5}', '{"": ""}', '{"a": "{\'x\': 1, y}", "a": 2}']
+    others = ['{"a": "x\\"y"}', '{"a": "x\ty"}', '{"a": 01}', '{"a": 1,}', '{"a": 1', '{"a": 1} x', '{"a": null}', '{"a": {"b": 1}}', '{"a": 1e3}', "{}"]
+    df = spark.createDataFrame([(v,) for v in plain + others], "value string")
+    assert sorted(r["value"] for r in df.where(F.col("value").rlike(PLAIN_PATTERN)).collect()) == sorted(plain)
+    columns = ("key", "first_value", "is_number", "is_string", "amount")
+    got, want = (parse_payload(part).select(*columns).collect() for part in (df, df.select(F.concat(F.lit(" "), "value").alias("value"))))
+    assert got == want
+
+
 def test_truncation_toward_zero(spark):
     from offerlens.operators.events import prepare_events, transactions
 
