@@ -134,18 +134,12 @@ def history_table(spark: SparkSession, history: list[float | None], diverged_at:
     return spark.createDataFrame(rows, "epoch int, sse double, diverged boolean")
 
 
-def hashed_uniform(seed: int, side: str, key: str, index: int) -> float:
-    """Same values as :func:`offerlens.functions.hashing.hashed_uniform`."""
-    digest = hashlib.md5(f"{seed}:{side}:{key}:{index}".encode()).hexdigest()
-    return int(digest[:8], 16) / 4294967296.0
-
-
 def hashed_matrix(seed: int, side: str, keys: list[str], k: int) -> np.ndarray:
-    out = np.empty((len(keys), k), dtype=np.float64)
-    for r, key in enumerate(keys):
-        for i in range(k):
-            out[r, i] = hashed_uniform(seed, side, key, i)
-    return out
+    """Same values as :func:`offerlens.functions.hashing.hashed_uniform`, for every key and index below ``k``."""
+    ends = [f":{i}".encode() for i in range(k)]
+    starts = (f"{seed}:{side}:{key}".encode() for key in keys)
+    digests = b"".join([hashlib.md5(start + end).digest()[:4] for start in starts for end in ends])
+    return np.frombuffer(digests, dtype=">u4").reshape(len(keys), k) / 4294967296.0
 
 
 def _sse(users: np.ndarray, offers: np.ndarray, y: np.ndarray, p: np.ndarray, q: np.ndarray) -> float:

@@ -184,6 +184,17 @@ def test_hashed_factors_agree_between_spark_and_python(spark):
     assert all(0 <= v < 1 for v in got["abc"])
 
 
+def test_starting_factors_are_hashed_row_by_row():
+    import hashlib
+
+    from offerlens.operators.factorize import hashed_matrix
+
+    keys = ["abc", "", "ü", None]
+    want = [[int(hashlib.md5(f"7:offer:{key}:{i}".encode()).hexdigest()[:8], 16) / 2**32 for i in range(12)] for key in keys]
+    assert hashed_matrix(7, "offer", keys, 12).tolist() == want
+    assert hashed_matrix(7, "offer", [], 12).shape == (0, 12)
+
+
 def _blocks(n_blocks, k, n_offers, configs=(0,)):
     """Made-up blocks of 30 users with one to ``n_offers`` cells each."""
     import pandas as pd
