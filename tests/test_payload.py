@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-
 CASES = [
     ('{"amount": 3.10}', "amount", "3.10", True),
     ('{"amount": 1e2}', "amount", "1e2", True),
@@ -55,3 +54,15 @@ def test_truncation_toward_zero(spark):
     log = spark.createDataFrame(rows, "seq long, person string, event string, value string, time long, ingested_at timestamp")
     got = {r["seq"]: r["amount_units"] for r in transactions(prepare_events(log)).collect()}
     assert got == {1: 12, 2: 0}
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_only_repeated_events_are_compared(spark, monkeypatch, limit):
+    """A made-up log with copies, and with rows that have no number: each distinct row stays once."""
+    from offerlens.operators import events
+
+    monkeypatch.setattr(events, "MAX_BROADCAST_COPIES", limit)
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, None), (3, None), (3, None), (None, "c"), (None, "c"), (None, "d")]
+    log = spark.createDataFrame(rows, "seq long, value string")
+    got = [tuple(row) for row in events.drop_copies(log).collect()]
+    assert sorted(got, key=str) == sorted(set(rows), key=str)
