@@ -125,6 +125,24 @@ def test_yields_follow_later_receipts_and_spending(spark, small, tmp_path):
     _same(jobs.stream_yield_matrix(spark, str(tmp_path)), model.yield_matrix(spark, small))
 
 
+@pytest.mark.parametrize("job", ["stream_hourly_event_counts"])
+def test_batches_add_up_without_a_state_store(spark, small, tmp_path, job):
+    """Three deliveries, each read by a restarted query; the last one repeats events of the others."""
+    import shutil
+
+    from offerlens.sources import tables
+    from offerlens.streaming import jobs
+
+    for name in ("member_profiles", "offer_portfolio"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), tmp_path)
+    run, stream = str(tmp_path / "run"), getattr(jobs, job)
+    for part in ("seq % 3 = 0", "seq % 3 = 1", "seq % 3 = 2 or seq % 5 = 0"):
+        _deliver(tables.read_transcript(spark, small), tmp_path, part)
+        got = stream(spark, str(tmp_path), checkpoint_dir=run)
+    _same(got, stream(spark, small))
+    assert not os.path.exists(f"{run}/checkpoint/state")
+
+
 def test_hours_are_published_when_their_limit_passes(spark, tmp_path):
     """A made-up log: hour 0 is published by the first arrival after hour 73, and again by a late event."""
     from offerlens.streaming import jobs
