@@ -125,7 +125,7 @@ def test_yields_follow_later_receipts_and_spending(spark, small, tmp_path):
     _same(jobs.stream_yield_matrix(spark, str(tmp_path)), model.yield_matrix(spark, small))
 
 
-@pytest.mark.parametrize("job", ["stream_hourly_event_counts", "stream_offer_activity"])
+@pytest.mark.parametrize("job", ["stream_yield_matrix", "stream_hourly_event_counts", "stream_offer_activity"])
 def test_batches_add_up_without_a_state_store(spark, small, tmp_path, job):
     """Three deliveries, each read by a restarted query; the last one repeats events of the others."""
     import shutil
